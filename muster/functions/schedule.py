@@ -112,9 +112,7 @@ def parse_time_text(text: Column) -> Column:
 def time_text(micros: Column) -> Column:
     """Time of day as 'HH:mm'; NULL gives ''."""
     seconds = F.floor(micros / MICROS_PER_SECOND)
-    return F.coalesce(
-        F.format_string(
-            "%02d:%02d", (seconds / 3600).cast("int"), ((seconds % 3600) / 60).cast("int")
-        ),
-        F.lit(""),
+    text = F.format_string(
+        "%02d:%02d", (seconds / 3600).cast("int"), ((seconds % 3600) / 60).cast("int")
     )
+    return F.when(micros.isNotNull(), text).otherwise(F.lit(""))
