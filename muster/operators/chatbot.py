@@ -39,8 +39,8 @@ def redemptions(requests: DataFrame) -> DataFrame:
     return r.select("seq", J.jstring(F.col("_v"), "code").alias("code"), F.col("received_at").alias("at"))
 
 
-def redeem_codes(login_codes: DataFrame, reds: DataFrame) -> DataFrame:
-    """ACCEPTED for the first redemption (by seq) of an issue within five minutes of it.
+def match_issues(login_codes: DataFrame, reds: DataFrame) -> DataFrame:
+    """Each redemption (seq, code, at) with its issue and whether it is in time.
 
     The issue of a redemption is the latest issue of its code at or before it
     (ties: larger user_id): an as-of join, done as a running maximum over the
@@ -55,22 +55,39 @@ def redeem_codes(login_codes: DataFrame, reds: DataFrame) -> DataFrame:
         "seq", "code", F.col("at").alias("t"), F.lit(1).alias("_kind"),
         F.lit(None).cast("struct<issued_at:timestamp,user_id:bigint>").alias("_issue"),
     )
-    both = issues.unionByName(asks)
     ordered = with_running(
-        both, [F.col("t").asc(), F.col("_kind").asc(), F.col("seq").asc_nulls_first(),
-               F.col("_issue.user_id").asc_nulls_first()],
-        ["code"], {"_latest": ("max", F.col("_issue"))}, inclusive=True,
+        issues.unionByName(asks),
+        [F.col("t").asc(), F.col("_kind").asc(), F.col("seq").asc_nulls_first(),
+         F.col("_issue.user_id").asc_nulls_first()],
+        ["code"], {"issue": ("max", F.col("_issue"))}, inclusive=True,
     ).where(F.col("_kind") == 1)
-    valid = ordered.where(
-        F.col("_latest").isNotNull()
-        & (F.col("t") < F.col("_latest.issued_at") + F.expr(f"INTERVAL {CODE_LIFETIME_SECONDS} SECONDS"))
+    in_time = F.col("issue").isNotNull() & (
+        F.col("t") < F.col("issue.issued_at") + F.expr(f"INTERVAL {CODE_LIFETIME_SECONDS} SECONDS")
     )
-    firsts = valid.groupBy("code", "_latest").agg(F.min("seq").alias("seq")).select(
-        "seq", F.col("_latest.user_id").alias("user_id")
+    return ordered.select("seq", "code", F.col("t").alias("at"), "issue", in_time.alias("in_time"))
+
+
+def first_uses(matched: DataFrame, used: DataFrame | None = None) -> DataFrame:
+    """(seq, user_id) of accepted redemptions: the smallest seq in time per issue,
+    unless ``used`` (code, issue) says an earlier run already accepted that issue."""
+    valid = matched.where("in_time")
+    if used is not None:
+        valid = valid.join(used, ["code", "issue"], "left_anti")
+    return valid.groupBy("code", "issue").agg(F.min("seq").alias("seq")).select(
+        "seq", "code", "issue", F.col("issue.user_id").alias("user_id")
     )
-    out = reds.join(firsts, "seq", "left")
+
+
+def answers(reds: DataFrame, accepted: DataFrame) -> DataFrame:
+    out = reds.join(accepted.select("seq", "user_id"), "seq", "left")
     return out.select(
         "seq", "code",
         F.when(F.col("user_id").isNotNull(), F.lit("ACCEPTED")).otherwise(F.lit("REJECTED")).alias("outcome"),
         "user_id",
     )
+
+
+def redeem_codes(login_codes: DataFrame, reds: DataFrame) -> DataFrame:
+    """ACCEPTED for the first redemption (by seq) of an issue within five minutes of it;
+    unknown, expired, reused and malformed redemptions are REJECTED."""
+    return answers(reds, first_uses(match_issues(login_codes, reds)))
