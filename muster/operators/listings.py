@@ -70,9 +70,9 @@ def phase_rows(events: DataFrame, clock: Clock) -> DataFrame:
     return events.withColumn("filter", F.explode(phases))
 
 
-SCHEDULE_ORDER = [
-    F.col("event_date").asc(), F.col("start_time").asc_nulls_last(), F.col("event_id").asc(),
-]
+def schedule_order() -> list[Column]:
+    """Date, then start time (unset last), then id."""
+    return [F.col("event_date").asc(), F.col("start_time").asc_nulls_last(), F.col("event_id").asc()]
 
 
 def _page_rows(wanted: DataFrame, ranked: DataFrame, keys: list[str]) -> DataFrame:
@@ -89,7 +89,7 @@ def events_by_phase(requests: DataFrame, events: DataFrame, clock: Clock | None
     rows = phase_rows(
         events.select(F.col("id").alias("event_id"), "event_date", "start_time", "end_time"), clock
     ).join(reqs.select("filter").distinct(), "filter", "left_semi")
-    ranked = with_position(rows, SCHEDULE_ORDER, ["filter"]).select("filter", "position", "event_id")
+    ranked = with_position(rows, schedule_order(), ["filter"]).select("filter", "position", "event_id")
     return _page_rows(wanted, ranked, ["filter"]).select("seq", "position", "event_id")
 
 
@@ -109,7 +109,7 @@ def user_events_page(
     rows = phase_rows(regs, clock).join(
         reqs.select("user_id", "filter").distinct(), ["user_id", "filter"], "left_semi"
     )
-    ranked = with_position(rows, SCHEDULE_ORDER, ["user_id", "filter"]).select(
+    ranked = with_position(rows, schedule_order(), ["user_id", "filter"]).select(
         "user_id", "filter", "position", "event_id"
     )
     return _page_rows(wanted, ranked, ["user_id", "filter"]).select("seq", "position", "event_id")
@@ -165,8 +165,12 @@ def _keyed_orders(df: DataFrame, group: str, keys: dict[str, list[Column]]) -> D
     return out
 
 
-_GENERIC_ORDER = [F.col(c).asc() for c in ("_k0", "_k1", "_k2", "_k3")]
-_NONE = F.lit(None)
+def _generic_order() -> list[Column]:
+    return [F.col(c).asc() for c in ("_k0", "_k1", "_k2", "_k3")]
+
+
+def _none() -> Column:
+    return F.lit(None)
 
 
 def user_orders(users: DataFrame) -> DataFrame:
@@ -177,15 +181,15 @@ def user_orders(users: DataFrame) -> DataFrame:
         users.select(F.col("id").alias("user_id"), "full_name", "role", "rating"),
         "sort",
         {
-            "name": [F.lit(0), F.col("full_name"), _NONE, _NONE],
+            "name": [F.lit(0), F.col("full_name"), _none(), _none()],
             # role ascending, unknown roles last
-            "role": [role_null, F.col("role"), _NONE, _NONE],
+            "role": [role_null, F.col("role"), _none(), _none()],
             # rating descending, unrated members first
-            "rating": [rating_known, _NONE, -F.col("rating").cast("bigint"), _NONE],
-            "id": [F.lit(0), _NONE, _NONE, _NONE],
+            "rating": [rating_known, _none(), -F.col("rating").cast("bigint"), _none()],
+            "id": [F.lit(0), _none(), _none(), _none()],
         },
     )
-    return with_position(stacked, [*_GENERIC_ORDER, F.col("user_id").asc()], ["sort"]).select(
+    return with_position(stacked, [*_generic_order(), F.col("user_id").asc()], ["sort"]).select(
         "sort", "position", "user_id"
     )
 
@@ -204,12 +208,12 @@ def list_events(events: DataFrame) -> DataFrame:
         events.select(F.col("id").alias("event_id"), "event_date", "title"),
         "order_by",
         {
-            "id": [F.lit(0), _NONE, _NONE, _NONE],
-            "date": [F.lit(0), _NONE, _NONE, F.col("event_date")],
-            "title": [F.col("title").isNull(), F.col("title"), _NONE, _NONE],
+            "id": [F.lit(0), _none(), _none(), _none()],
+            "date": [F.lit(0), _none(), _none(), F.col("event_date")],
+            "title": [F.col("title").isNull(), F.col("title"), _none(), _none()],
         },
     )
-    return with_position(stacked, [*_GENERIC_ORDER, F.col("event_id").asc()], ["order_by"]).select(
+    return with_position(stacked, [*_generic_order(), F.col("event_id").asc()], ["order_by"]).select(
         "order_by", "position", "event_id"
     )
 
