@@ -25,7 +25,7 @@ from muster.checkpoints import pinned
 
 def resolve_claims(requests: DataFrame, claims: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``requests`` (seq, member), ``claims`` (seq, key, value) -> (seq, accepted)."""
-    claims = claims.join(requests.select("seq", "member"), "seq")
+    claims = pinned(claims.join(requests.select("seq", "member"), "seq"))
     claimed = claims.select("seq").distinct().withColumn("_has", F.lit(True))
     state = requests.select("seq").join(claimed, "seq", "left").select(
         "seq", F.when(F.col("_has").isNull(), F.lit(True)).cast("boolean").alias("accepted")
