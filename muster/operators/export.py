@@ -19,6 +19,15 @@ USER_JSON_KEYS = [
 ]
 
 
+def rfc3339_utc(ts) -> F.Column:
+    """An instant as RFC 3339 in UTC, fraction without trailing zeros (none when zero)."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    base = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    micros = F.format_string("%06d", F.pmod(F.unix_micros(ts), F.lit(1_000_000)))
+    frac = F.regexp_replace(micros, "0+$", "")
+    return F.when(ts.isNotNull(), F.concat(base, F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")), F.lit("Z")))
+
+
 def _documents(reqs: DataFrame, page: DataFrame, items: DataFrame, list_key: str, keep_nulls: bool, fields) -> DataFrame:
     """``{"<list_key>": [...], "pagination": {page, limit, offset}}`` per request."""
     rows = page.join(items, "id").select("seq", F.struct("position", F.struct(*fields).alias("item")).alias("_p"))
@@ -37,7 +46,7 @@ def export_pages(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Member listing pages; NULL fields are omitted from each member."""
     reqs = L.normalize_list_requests(requests, ("list_users",))
     page = L.list_users(requests, users).withColumnRenamed("user_id", "id")
-    items = user_view(users)
+    items = user_view(users).withColumn("join_date", rfc3339_utc(F.col("join_date")))
     return _documents(reqs, page, items, "users", False, USER_JSON_KEYS)
 
 

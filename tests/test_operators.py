@@ -244,3 +244,25 @@ def test_subscriptions_last_press_wins(spark):
     ])
     got = {r.tg_user_id: (r.notify_enabled, r.changed) for r in chatbot.upsert_subscriptions(subs, ups).collect()}
     assert got == {1: (True, False), 2: (False, False), 3: (False, False), 4: (True, True)}
+
+
+def test_member_pages_as_json(spark):
+    import json
+
+    from muster.operators import export
+
+    users = table(spark, "users", [
+        (1, "Б", None, None, None, None, 3, "8999", "b_user", None, dt.datetime(2023, 1, 2, 3, 4, 5, 120000, tzinfo=dt.timezone.utc), None, 9),
+        (2, "А", "Ж", None, None, 5, None, "8998", "a_user", None, dt.datetime(2023, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc), "Админ", None),
+    ])
+    reqs = requests(spark, [(1, "list_users", None, None, None, {"sort": "", "page": "1", "limit": "1"}),
+                            (2, "list_users", None, None, None, {"page": "9"})])
+    docs = {r.seq: json.loads(r.json) for r in export.export_pages(reqs, users).collect()}
+    assert docs[1] == {"users": [{"id": 2, "full_name": "А", "gender": "Ж", "rating": 5, "visited_events_count": 0,
+                                  "phone_number": "8998", "telegram": "a_user", "role": "Админ",
+                                  "join_date": "2023-01-02T03:04:05Z"}],
+                       "pagination": {"page": 1, "limit": 1, "offset": 0}}
+    assert docs[2] == {"users": [], "pagination": {"page": 9, "limit": 20, "offset": 160}}
+    one = export.rfc3339_utc(F.col("t"))
+    t = spark.createDataFrame([(dt.datetime(2023, 1, 2, 3, 4, 5, 120000, tzinfo=dt.timezone.utc),)], "t timestamp")
+    assert t.select(one).first()[0] == "2023-01-02T03:04:05.12Z"
