@@ -1,4 +1,4 @@
-"""Small in-memory tables for unit tests."""
+"""Small in-memory tables for unit tests; their names, handles and phones are made up."""
 
 from __future__ import annotations
 

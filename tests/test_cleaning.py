@@ -1,4 +1,7 @@
-"""Cleaning rules on the reference's own test vectors and worked edge cases."""
+"""Cleaning rules on published test vectors for phones and handles, and worked edge cases.
+
+The phone numbers and handles are made up for the test.
+"""
 
 from pyspark.sql import functions as F
 

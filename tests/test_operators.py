@@ -1,4 +1,7 @@
-"""Operator semantics on small hand-built tables, and laws checked against brute force."""
+"""Operator semantics on small hand-built tables, and laws checked against brute force.
+
+Every name, chat handle, phone number and login code below is made up for the test.
+"""
 
 import datetime as dt
 import random
