@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.llm import mixing, packing, repeats, simhash, toxicity
+from muster.llm import licences, lines, mixing, packing, repeats, simhash, site_quality, toxicity, vectors
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -58,3 +58,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, model)
     held_out = toxicity.held_out(F.col("doc_id")).alias("held_out")
     return scored.select("doc_id", held_out, "score", "predicted", "terms", "neighbours")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near-duplicates and its group."""
+    return vectors.similar_vectors(_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are worth keeping after line-by-line cleaning."""
+    cleaned = lines.clean_lines(_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document is or names."""
+    return licences.scan_licences(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by its text, its source and the source's part in its language."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    labels = _table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    return site_quality.score_quality(docs, site_quality.learn(docs, labels), site=F.col("source"), section=F.col("lang"))
