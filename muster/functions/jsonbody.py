@@ -20,8 +20,9 @@ def parsed(body: Column) -> Column:
 
 
 def is_object(body: Column) -> Column:
-    """True when the body text is a JSON object (not an array, scalar or cut-off text)."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the body text is one JSON object: not an array, scalar, cut-off text or text with a tail."""
+    closed = F.rtrim(F.translate(body, "\n\r\t", "   ")).endswith("}")
+    return F.coalesce(F.json_object_keys(body).isNotNull() & parsed(body).isNotNull() & closed, F.lit(False))
 
 
 def object_keys(body: Column) -> Column:
@@ -63,5 +64,6 @@ def jlong(v: Column, key: str) -> Column:
     return F.when(jis_int(v, key), F.try_variant_get(v, _path(key), "bigint"))
 
 
-def jbool(v: Column, key: str) -> Column:
-    return F.when(jtype(v, key) == "BOOLEAN", F.try_variant_get(v, _path(key), "boolean"))
+def jint(v: Column, key: str) -> Column:
+    """``v.key`` when it is a JSON integer of 32 bits, else NULL."""
+    return F.when(jis_int(v, key), F.try_variant_get(v, _path(key), "int"))

@@ -31,7 +31,7 @@ def patch_events(requests: DataFrame, events: DataFrame) -> tuple[DataFrame, Dat
     v = F.col("_v")
     sched = schedule_values(v)
     invalid = _chain([(sched[f][1], F.lit(f)) for f in ("event_date", "start_time", "end_time")])
-    weight_bad = ~J.jabsent(v, "weight") & ~J.jis_int(v, "weight")
+    weight_bad = ~J.jabsent(v, "weight") & J.jint(v, "weight").isNull()
     r = r.select(
         "seq", "target_id", "_ok", weight_bad.alias("_weight_bad"), invalid.alias("_invalid"),
         sched["event_date"][0].alias("event_date"),
@@ -39,7 +39,7 @@ def patch_events(requests: DataFrame, events: DataFrame) -> tuple[DataFrame, Dat
         sched["end_time"][0].alias("end_time"),
         J.jtext(v, "title").alias("title"),
         J.jtext(v, "audience").alias("audience"),
-        J.jlong(v, "weight").cast("int").alias("weight"),
+        J.jint(v, "weight").alias("weight"),
     )
     exists = events.select(F.col("id").alias("target_id"), F.lit(True).alias("_found"))
     r = r.join(exists, "target_id", "left")
@@ -57,6 +57,43 @@ def patch_events(requests: DataFrame, events: DataFrame) -> tuple[DataFrame, Dat
     return outcomes, _apply_last_values(events, updated, fields)
 
 
+def create_events(requests: DataFrame, users: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Outcomes (seq, outcome, detail, event_id) and the events created; the actor becomes the creator.
+
+    An event needs a date.  Its participant counter starts at 0, and so does the
+    limit if none is given; other omitted fields stay null.
+    """
+    r = with_body(distinct_requests(requests, ("create_event",)))
+    v = F.col("_v")
+    sched = schedule_values(v)
+    invalid = _chain([(sched[f][1], F.lit(f)) for f in ("event_date", "start_time", "end_time")])
+    bad_text = [~J.jabsent(v, f) & (J.jtype(v, f) != "STRING") for f in ("title", "audience")]
+    bad_int = [~J.jabsent(v, f) & J.jint(v, f).isNull() for f in ("weight", "participants_limit")]
+    creators = users.select(F.col("id").alias("actor_id"), F.lit(True).alias("_known"))
+    res = (
+        F.when(F.col("actor_id").isNull(), outcome_detail("UNAUTHORIZED"))
+        .when(~F.col("_ok") | bad_text[0] | bad_text[1] | bad_int[0] | bad_int[1], outcome_detail("MALFORMED"))
+        .when(invalid.isNotNull(), outcome_detail("INVALID_SCHEDULE", invalid))
+        .when(sched["event_date"][0].isNull(), outcome_detail("NOT_NULL", F.lit("event_date")))
+        .when(F.char_length(J.jstring(v, "audience")) > 150, outcome_detail("TOO_LONG", F.lit("audience")))
+        .when(F.col("_known").isNull(), outcome_detail("FK_VIOLATION", F.lit("created_by")))
+    )
+    r = r.join(creators, "actor_id", "left").withColumn("_res", res)
+    r = r.join(dense_ids(r.where(F.col("_res").isNull()), max_id(events), "event_id"), "seq", "left")
+    outcomes = r.select(
+        "seq", F.coalesce(F.col("_res.o"), F.lit("CREATED")).alias("outcome"), F.col("_res.d").alias("detail"), "event_id"
+    )
+    rows = r.where(F.col("event_id").isNotNull()).select(
+        F.col("event_id").alias("id"),
+        *[sched[f][0].alias(f) for f in ("event_date", "start_time", "end_time")],
+        *[J.jstring(v, f).alias(f) for f in ("title", "audience")],
+        J.jint(v, "weight").alias("weight"),
+        F.coalesce(J.jint(v, "participants_limit"), F.lit(0)).alias("participants_limit"),
+        F.lit(0).alias("participants_current"), F.col("actor_id").alias("created_by"),
+    )
+    return outcomes, rows
+
+
 def delete_events(requests, events, user_events, notifications) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Outcomes (seq, event_id, outcome, detached), events left, notifications detached."""
     r = distinct_requests(requests, ("delete_event",)).select("seq", "target_id")
@@ -89,7 +126,7 @@ BADGE_LIMITS = (("achivements_name", 255), ("icon_name", 255), ("condition_type"
 def create_achievements(requests: DataFrame, achievements: DataFrame) -> tuple[DataFrame, DataFrame]:
     r = with_body(distinct_requests(requests, ("create_achievement",)))
     v = F.col("_v")
-    cond_bad = ~J.jabsent(v, "condition_value") & ~J.jis_int(v, "condition_value")
+    cond_bad = ~J.jabsent(v, "condition_value") & J.jint(v, "condition_value").isNull()
     blank = _chain([(is_blank(J.jstring(v, f)), F.lit(f)) for f in BADGE_REQUIRED])
     too_long = _chain([(F.char_length(J.jstring(v, f)) > n, F.lit(f)) for f, n in BADGE_LIMITS])
     res = (
@@ -107,7 +144,7 @@ def create_achievements(requests: DataFrame, achievements: DataFrame) -> tuple[D
     rows = r.where(F.col("achievement_id").isNotNull()).select(
         F.col("achievement_id").alias("id"),
         *[J.jstring(v, f).alias(f) for f in ("achivements_name", "icon_name", "description", "condition_type")],
-        J.jlong(v, "condition_value").cast("int").alias("condition_value"),
+        J.jint(v, "condition_value").alias("condition_value"),
         F.col("received_at").alias("created_at"),
     )
     return outcomes, rows

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from muster.checkpoints import pinned
 
 
-def resolve_claims(requests: DataFrame, claims: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def resolve_claims(requests: DataFrame, claims: DataFrame) -> DataFrame:
     """``requests`` (seq, member), ``claims`` (seq, key, value) -> (seq, accepted)."""
     claims = pinned(claims.join(requests.select("seq", "member"), "seq"))
     claimed = claims.select("seq").distinct().withColumn("_has", F.lit(True))
@@ -31,9 +31,8 @@ def resolve_claims(requests: DataFrame, claims: DataFrame, max_rounds: int = 100
         "seq", F.when(F.col("_has").isNull(), F.lit(True)).cast("boolean").alias("accepted")
     )
     state = pinned(state)
-    for _ in range(max_rounds):
-        if state.where(F.col("accepted").isNull()).limit(1).count() == 0:
-            break
+    undecided = state.where(F.col("accepted").isNull()).count()
+    while undecided:
         cl = claims.join(state, "seq")
         owners = (
             cl.where(F.col("accepted"))
@@ -78,4 +77,7 @@ def resolve_claims(requests: DataFrame, claims: DataFrame, max_rounds: int = 100
                 "seq", F.coalesce("accepted", "_new").alias("accepted")
             )
         )
+        before, undecided = undecided, state.where(F.col("accepted").isNull()).count()
+        if undecided == before:
+            raise RuntimeError(f"{undecided} claims can't be decided; seq must be unique")
     return state

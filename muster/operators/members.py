@@ -95,8 +95,8 @@ def create_users(requests: DataFrame, users: DataFrame, run_time=None) -> tuple[
         F.when(~is_blank(J.jstring(v, "gender")), J.jstring(v, "gender")).alias("gender"),
         J.jstring(v, "direction_vector").alias("direction_vector"),
         J.jstring(v, "study_group").alias("study_group"),
-        J.jlong(v, "rating").cast("int").alias("rating"),
-        J.jlong(v, "visited_events_count").cast("int").alias("visited_events_count"),
+        J.jint(v, "rating").alias("rating"),
+        J.jint(v, "visited_events_count").alias("visited_events_count"),
         "phone_number", "telegram",
         J.jstring(v, "avatar_url").alias("avatar_url"),
         run_time.alias("join_date"), F.lit(MEMBER_ROLE).alias("role"),
@@ -124,7 +124,7 @@ def _type_ok(v, fields_text, fields_int):
     for f in fields_text:
         ok = ok & (J.jabsent(v, f) | (J.jtype(v, f) == "STRING"))
     for f in fields_int:
-        ok = ok & (J.jabsent(v, f) | J.jis_int(v, f))
+        ok = ok & (J.jabsent(v, f) | J.jint(v, f).isNotNull())
     return ok
 
 
@@ -137,7 +137,7 @@ def patch_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, DataF
         "seq", "target_id", decision.alias("_decision"),
         (F.col("_ok") & _type_ok(v, PATCH_TEXT, []) & _type_ok(v, [], PATCH_INT)).alias("_well_formed"),
         *[J.jstring(v, f).alias(f) for f in PATCH_TEXT],
-        *[J.jlong(v, f).cast("int").alias(f) for f in PATCH_INT],
+        *[J.jint(v, f).alias(f) for f in PATCH_INT],
     )
     holders = users.select(F.col("id").alias("_holder"), F.col("telegram"))
     exists = users.select(F.col("id").alias("target_id"), F.lit(True).alias("_found"))
@@ -266,9 +266,13 @@ def delete_users(requests: DataFrame, tables: dict[str, DataFrame]) -> tuple[Dat
     )
 
 
-def duplicate_accounts(users: DataFrame, max_rounds: int = 100) -> DataFrame:
+def duplicate_accounts(users: DataFrame) -> DataFrame:
     """Members linked by an equal valid clean phone or an equal folded handle, grouped
-    into connected components by min-label propagation over the two link keys."""
+    into connected components over the two link keys.
+
+    Each round a member takes the smallest label found under its keys, then that
+    label's own label, so even long chains need few rounds.  Ends when nothing changes.
+    """
     from muster.checkpoints import pinned
 
     keys = users.select(
@@ -281,17 +285,17 @@ def duplicate_accounts(users: DataFrame, max_rounds: int = 100) -> DataFrame:
     shared = links.groupBy("k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("k")
     links = pinned(links.join(shared, "k", "left_semi"))
     labels = pinned(links.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         key_min = links.join(labels, "id").groupBy("k").agg(F.min("label").alias("_kl"))
         proposed = links.join(key_min, "k").groupBy("id").agg(F.min("_kl").alias("_new"))
         nxt = labels.join(proposed, "id", "left").select(
             "id", F.least("label", F.coalesce("_new", "label")).alias("label"), F.col("label").alias("_old")
         )
-        nxt = pinned(nxt)
+        onward = nxt.select(F.col("id").alias("label"), F.col("label").alias("_next"))
+        nxt = pinned(nxt.join(onward, "label").select("id", F.col("_next").alias("label"), "_old"))
         changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = nxt.drop("_old")
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").where(F.col("size") >= 2).select(
         F.col("id").alias("user_id"), F.col("label").alias("group_id"), "size"

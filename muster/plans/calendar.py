@@ -47,6 +47,11 @@ def reconcile_participant_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.reconcile_participant_counts(t.club_events, t.user_events)
 
 
+def create_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return G.create_events(t.requests, t.users, t.club_events)[0]
+
+
 def patch_events(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return G.patch_events(t.requests, t.club_events)[0]

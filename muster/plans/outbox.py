@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators import chatbot as B
 from muster.operators import outbox as O
+from muster.operators import reports
 from muster.sources.tables import Tables
 
 
@@ -71,3 +72,12 @@ def upsert_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 def redeem_codes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return B.redeem_codes(t.login_codes, B.redemptions(t.requests))
+
+
+def member_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.member_activity(t.users, t.user_events, t.user_achievements, t.notifications)
+
+
+def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delivery_report(Tables(spark, folder).notifications)
