@@ -1,4 +1,4 @@
-"""Cleaning rules on published test vectors for phones and handles, and worked edge cases.
+"""Cleaning rules, with a case for each rule and each of its boundaries.
 
 The phone numbers and handles are made up for the test.
 """
@@ -19,16 +19,22 @@ def one_col(spark, values, expr):
 
 def test_strict_phones(spark):
     cases = {
-        "+7 (999) 123-45-67": ("89991234567", None),
-        "8(999)123-45-67": ("89991234567", None),
-        "": (None, "EMPTY"),
-        "8-999-123-45-67#": (None, "INVALID_CHARS"),
-        "8999123456": (None, "INVALID_LENGTH"),
-        "99991234567": (None, "INVALID_PREFIX"),
-        "++8 999 123 45 67": ("89991234567", None),
-        "8.999.123.45.67": (None, "INVALID_CHARS"),
-        " 8 999 123 45 67 ": ("89991234567", None),
-        "８9991234567": (None, "INVALID_CHARS"),
+        # Accepted: either prefix, any allowed sign anywhere, white space of any kind around.
+        "70000000001": ("80000000001", None),
+        "80000000002": ("80000000002", None),
+        ")(-+ 7000 0000 003": ("80000000003", None),
+        "\u00a080000000004\n": ("80000000004", None),
+        # One character class, one digit fewer and one more, and the neighbours of both prefixes.
+        None: (None, "EMPTY"),
+        "\t\u2003": (None, "EMPTY"),
+        "8000000000x5": (None, "INVALID_CHARS"),
+        "800000\t00005": (None, "INVALID_CHARS"),
+        "\uff170000000005": (None, "INVALID_CHARS"),
+        "+": (None, "INVALID_LENGTH"),
+        "7000000000": (None, "INVALID_LENGTH"),
+        "700000000000": (None, "INVALID_LENGTH"),
+        "60000000006": (None, "INVALID_PREFIX"),
+        "90000000006": (None, "INVALID_PREFIX"),
     }
     phones = one_col(spark, list(cases), strict_phone)
     reasons = one_col(spark, list(cases), strict_phone_reason)
@@ -42,10 +48,12 @@ def test_lenient_phones(spark):
 
 def test_handle_rules(spark):
     cases = {
-        "@ivan_123": None, "ivan_123": None, "ab": "TOO_SHORT", "": "TOO_SHORT",
-        "1ivan": "BAD_FIRST_CHAR", "_ivan": "BAD_FIRST_CHAR", "ivan-123": "INVALID_CHARS",
-        "@@ivan_1": "INVALID_CHARS", "ivan_1\n": "INVALID_CHARS", "иван": "INVALID_CHARS",
-        "a" * 32: None, "a" * 33: "TOO_LONG",
+        # Lengths count bytes after one leading "@": 5 and 32 pass.
+        "@abcd": "TOO_SHORT", "abcde": None, "@" + "Z9_" * 10 + "zz": None, "Z9_" * 11: "TOO_LONG",
+        "\u0436\u0436": "TOO_SHORT", "\u0436\u0436\u0436": "INVALID_CHARS", "\u0436" * 17: "TOO_LONG",
+        # The first character is judged before the others.
+        "0bcde": "BAD_FIRST_CHAR", "@_bcd.": "BAD_FIRST_CHAR", "b____": None,
+        "abcd.": "INVALID_CHARS", "@@abcd": "INVALID_CHARS", " abcd": "INVALID_CHARS", "abcde\n": "INVALID_CHARS",
     }
     got = one_col(spark, list(cases), lambda c: handle_reason(strip_one_at(c)))
     assert got == list(cases.values())
