@@ -10,6 +10,7 @@ whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +27,7 @@ from muster.llm.arrow import MAX_SLICE_ROWS
 
 END_OF_DOCUMENT = 2
 BUFFERED_TOKENS = 1 << 20
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_000_000
 WORDS_AT_ONCE = 1000
 #: The width of the model's hidden layer, at which the two parts of the cost are set against each other.
 HIDDEN_SIZE = 4096
@@ -112,6 +113,8 @@ class WordTokenizer:
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
     """One tokenizer, with the words it remembers, for all tasks of a Python worker."""
+    # Spark runs a task on every core, so the tokenizer's own threads would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(definition)
 
 
