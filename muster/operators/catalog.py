@@ -171,8 +171,7 @@ def award_achievements(requests, users, achievements, user_achievements) -> tupl
     )
     members = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_member"))
     awarders = users.select(F.col("id").alias("actor_id"), F.lit(True).alias("_awarder"))
-    # The badge catalogue is a fixed list of a few dozen rows.
-    badges = F.broadcast(achievements.select(F.col("id").alias("achievement_id"), F.lit(True).alias("_badge")))
+    badges = achievements.select(F.col("id").alias("achievement_id"), F.lit(True).alias("_badge"))
     held = user_achievements.select("user_id", "achievement_id", F.lit(True).alias("_held")).dropDuplicates(
         ["user_id", "achievement_id"]
     )

@@ -102,7 +102,8 @@ def user_events_page(
         F.col("error").isNull() & F.col("user_id").isNotNull()
     )
     wanted = wanted_positions(reqs).select("seq", "user_id", "filter", "position")
-    regs = user_events.select("user_id", "event_id").join(
+    asked = reqs.select("user_id").distinct()
+    regs = user_events.select("user_id", "event_id").join(asked, "user_id", "left_semi").join(
         events.select(F.col("id").alias("event_id"), "event_date", "start_time", "end_time"),
         "event_id",
     )
@@ -123,8 +124,7 @@ def user_achievements_page(
         F.col("user_id").isNotNull()
     )
     wanted = wanted_positions(reqs).select("seq", "user_id", "position")
-    # The badge catalogue is a fixed list of a few dozen rows.
-    catalogue = F.broadcast(achievements.select(F.col("id").alias("achievement_id")))
+    catalogue = achievements.select(F.col("id").alias("achievement_id"))
     rows = (
         user_achievements.select("user_id", "achievement_id", "awarded_at")
         .join(catalogue, "achievement_id")
@@ -133,9 +133,7 @@ def user_achievements_page(
     order = [F.col("awarded_at").desc_nulls_first(), F.col("achievement_id").asc()]
     ranked = with_position(rows, order, ["user_id"]).select("user_id", "position", "achievement_id")
     page = _page_rows(wanted, ranked, ["user_id"])
-    fields = F.broadcast(
-        achievements.select(F.col("id").alias("achievement_id"), *ACHIEVEMENT_VIEW_COLUMNS[1:])
-    )
+    fields = achievements.select(F.col("id").alias("achievement_id"), *ACHIEVEMENT_VIEW_COLUMNS[1:])
     return page.join(fields, "achievement_id").select(
         "seq", "position", "achievement_id", *ACHIEVEMENT_VIEW_COLUMNS[1:]
     )
@@ -173,8 +171,8 @@ def _none() -> Column:
     return F.lit(None)
 
 
-def user_orders(users: DataFrame) -> DataFrame:
-    """Positions of every member under each member sort: name, role, rating, id."""
+def user_orders(users: DataFrame, sorts: DataFrame) -> DataFrame:
+    """Positions of every member under each of ``sorts``: name, role, rating or id."""
     role_null = F.col("role").isNull()
     rating_known = F.col("rating").isNotNull()
     stacked = _keyed_orders(
@@ -189,6 +187,7 @@ def user_orders(users: DataFrame) -> DataFrame:
             "id": [F.lit(0), _none(), _none(), _none()],
         },
     )
+    stacked = stacked.join(sorts, "sort", "left_semi")
     return with_position(stacked, [*_generic_order(), F.col("user_id").asc()], ["sort"]).select(
         "sort", "position", "user_id"
     )
@@ -198,7 +197,7 @@ def list_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Each member listing request's page of member ids."""
     reqs = normalize_list_requests(requests, ("list_users",))
     wanted = wanted_positions(reqs).select("seq", "sort", "position")
-    ranked = user_orders(users).join(reqs.select("sort").distinct(), "sort", "left_semi")
+    ranked = user_orders(users, reqs.select("sort").distinct())
     return _page_rows(wanted, ranked, ["sort"]).select("seq", "position", "user_id")
 
 

@@ -215,12 +215,14 @@ def mark_failed(requests, notifications) -> tuple[DataFrame, DataFrame]:
     per = acts.groupBy("id").agg(
         F.count(F.lit(1)).alias("_n"), F.max_by(F.col("error"), F.col("seq")).alias("_err")
     )
-    joined = notifications.join(per, "id")
-    result = joined.select(
+    joined = notifications.join(per, "id", "left")
+    failed = F.col("_n").isNotNull()
+    result = joined.where(failed).select(
         F.col("id").alias("notification_id"), F.lit("failed").alias("status"),
         (F.col("retry_count") + F.col("_n")).cast("int").alias("retry_count"), F.col("_err").alias("last_error"),
     )
-    _, final = apply_actions(notifications, acts)
+    new = {"status": F.lit("failed"), "retry_count": (F.col("retry_count") + F.col("_n")).cast("int"), "last_error": F.col("_err")}
+    final = joined.select(*[F.when(failed, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in notifications.columns])
     return result, final
 
 

@@ -8,6 +8,7 @@ from muster import DEFAULT_AS_OF, DEFAULT_TZ
 from muster.functions.schedule import Clock
 from muster.operators import catalog as G
 from muster.operators import registration as R
+from muster.operators import reports
 from muster.sources.tables import Tables
 
 
@@ -47,6 +48,11 @@ def reconcile_participant_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.reconcile_participant_counts(t.club_events, t.user_events)
 
 
+def event_attendance(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.event_attendance(t.requests, t.club_events, t.user_events, register_for_events(spark, folder, as_of, tz), tz)
+
+
 def create_events(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return G.create_events(t.requests, t.users, t.club_events)[0]

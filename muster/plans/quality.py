@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from muster.checkpoints import pinned
 from muster.operators import constraints as Q
 from muster.operators import export as X
 from muster.operators import roster as W
@@ -44,7 +45,7 @@ def import_rosters(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return W.import_summary(t.roster_rows, W.import_rosters(t.roster_rows, t.users)[0])
+    return W.import_summary(t.roster_rows, pinned(W.import_rosters(t.roster_rows, t.users)[0]))
 
 
 def export_pages(spark: SparkSession, folder: str) -> DataFrame:

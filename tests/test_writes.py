@@ -1,11 +1,12 @@
 """Jobs that write their outputs produce readable, consistent tables."""
 
+import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
-
+from muster.operators import contacts
 from muster.plans import writes
 from tests.conftest import data_dir
+from tests.helpers import T0, event, requests, table, user
 
 
 def test_typed_copies_and_checks(spark):
@@ -23,21 +24,46 @@ def test_typed_copies_and_checks(spark):
     assert found.count() == spark.read.parquet(f"{checked}/findings").count()
 
 
-def test_apply_requests_keeps_keys_unique(spark):
-    folder = data_dir("sf0.001")
+def test_requests_build_on_each_other(spark):
+    """A member whom the log creates is renamed, registered and awarded by it, and then can't be deleted."""
+    folder = tempfile.mkdtemp(prefix="log-")
+    member = {"full_name": "Made Up", "telegram": "made_up_1", "phone_number": "89990000001"}
+    rows = {
+        "users": [user(1, "user_one")], "club_events": [event(40, dt.date(2024, 2, 1), limit=1)],
+        "achievements": [(5, "a", "b", "c", None, None, T0)], "bot_updates": [], "subscriptions": [],
+        "user_events": [], "user_achievements": [], "news": [], "notifications": [],
+    }
+    log = [
+        (1, "delete_user", 1, "admin", 2, None), (2, "register", 2, None, 40, None), (3, "register", 1, None, 40, None),
+        (4, "award", 1, None, None, {"user_id": 2, "achievement_id": 5}), (5, "create_user", 1, None, None, member),
+        (6, "patch_user", 2, None, 2, {"full_name": "Other Name"}), (7, "list_users", 1, None, None, {}), (8, "delete_event", 1, None, 40, None),
+    ]
+    for name, some in rows.items():
+        table(spark, name, some).write.parquet(f"{folder}/{name}.parquet")
+    requests(spark, log).write.parquet(f"{folder}/requests.parquet")
     out = tempfile.mkdtemp(prefix="applied-")
-    writes.apply_requests(spark, folder, out)
-    for name in ["users_created", "users_patched", "users_linked"]:
-        users = spark.read.parquet(f"{out}/tables/{name}")
-        assert users.count() == users.select("id").distinct().count()
-        handles = users.where(F.col("telegram").isNotNull())
-        assert handles.count() == handles.select("telegram").distinct().count()
-    ue = spark.read.parquet(f"{out}/tables/user_events")
-    assert ue.count() == ue.select("user_id", "event_id").distinct().count()
-    ev = spark.read.parquet(f"{out}/tables/club_events_registered")
-    granted = spark.read.parquet(f"{out}/outcomes/registrations").where("status = 'SUCCESS'").groupBy("event_id").count()
-    before = spark.read.parquet(f"{folder}/club_events.parquet").select("id", F.col("participants_current").alias("pc0"),
-                                                                            "participants_limit")
-    over = ev.select("id", "participants_current").join(before, "id").join(granted.withColumnRenamed("event_id", "id"), "id").where(
-        (F.coalesce("pc0", F.lit(0)) < F.col("participants_limit")) & (F.col("participants_current") > F.col("participants_limit")))
-    assert over.count() == 0
+    got = {r.seq: r.outcome for r in writes.apply_requests(spark, folder, out).collect()}
+    assert got == {1: "FK_RESTRICT", 2: "SUCCESS", 3: "NO_VACANCY", 4: "AWARDED", 5: "CREATED", 6: "UPDATED", 8: "FK_RESTRICT"}
+    final = {name: spark.read.parquet(f"{out}/tables/{name}").collect() for name in ("users", "user_events", "club_events", "user_achievements")}
+    assert {r.id: r.full_name for r in final["users"]}[2] == "Other Name" and len(final["users"]) == 2
+    assert [(r.user_id, r.event_id) for r in final["user_events"]] == [(2, 40)] and final["club_events"][0].participants_current == 1
+    assert [r.user_id for r in final["user_achievements"]] == [2]
+
+
+def test_chat_ids_of_verified_contacts(spark):
+    users = table(spark, "users", [
+        user(1, "user_one", phone="89990000001"), user(2, "user_two", phone="89990000002"), user(3, "user_three", telegram_id=70)])
+    shared = [(1, 50, "one", 1), (2, 50, "two", 2), (3, 70, "two", 2), (4, 51, "one", 1), (5, 50, "two", 2), (6, 52, "two", 1)]
+    updates = table(spark, "bot_updates", [(i, T0, chat, f"user_{name}", "contact", f"8999000000{p}", None) for i, chat, name, p in shared])
+    outcomes, after = contacts.confirm_contacts(updates, users)
+    assert {r.update_id: r.outcome for r in outcomes.collect()} == {1: "UPDATED", 2: "CONFLICT", 3: "CONFLICT", 4: "UPDATED", 5: "CONFLICT"}
+    assert {r.id: r.telegram_id for r in after.collect()} == {1: 51, 2: None, 3: 70}
+
+
+def test_failures_reach_the_written_outbox(spark):
+    folder, out = tempfile.mkdtemp(prefix="outbox-"), tempfile.mkdtemp(prefix="acted-")
+    table(spark, "notifications", [(i, 1, None, "info", "hello", "sent", 1, None, T0, None, T0) for i in (1, 2)]).write.parquet(f"{folder}/notifications.parquet")
+    requests(spark, [(s, "mark_failed", None, None, 1, {"error": f"e{s}"}) for s in (1, 2)]).write.parquet(f"{folder}/requests.parquet")
+    writes.act_and_write(spark, folder, out, "mark_failed")
+    got = {r.id: (r.status, r.retry_count, r.last_error) for r in spark.read.parquet(f"{out}/notifications").collect()}
+    assert got == {1: ("failed", 3, "e2"), 2: ("sent", 1, None)}
