@@ -23,7 +23,12 @@ def opt_in_choices(bot_updates: DataFrame) -> DataFrame:
 
 def upsert_subscriptions(subscriptions: DataFrame, bot_updates: DataFrame) -> DataFrame:
     """Stored opt-in state merged with the presses: the last press (largest update_id) wins."""
-    last = opt_in_choices(bot_updates).groupBy("tg_user_id").agg(
+    return merge_choices(subscriptions, opt_in_choices(bot_updates))
+
+
+def merge_choices(subscriptions: DataFrame, choices: DataFrame) -> DataFrame:
+    """Stored opt-in state merged with (tg_user_id, enabled, update_id) choices."""
+    last = choices.groupBy("tg_user_id").agg(
         F.max_by("enabled", "update_id").alias("_choice")
     )
     stored = subscriptions.select("tg_user_id", F.coalesce("notify_enabled", F.lit(False)).alias("_stored"), F.lit(True).alias("_known"))

@@ -3,8 +3,8 @@
 Every job reads its table as a file stream under the declared schema and does
 its work in ``foreachBatch``.  Outputs are written under ``batch_id=<n>``
 folders with overwrite, so a micro-batch replayed after a failure replaces its
-own output instead of adding to it; carried state is versioned the same way
-and each batch reads the state of the batch before it.  Progress lives in the
+own output instead of adding to it.  A batch writes only what it adds and reads
+what earlier batches added beside the stored tables.  Progress lives in the
 query's checkpoint folder, so a stopped job resumes where it left off.
 """
 
@@ -78,11 +78,11 @@ def latest_state(spark: SparkSession, root: str, before: int, schema: str, initi
     return spark.read.schema(schema).parquet(batch_path(root, earlier[-1]))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed batch outputs under ``root`` with their ``batch_id``."""
+def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """All committed batch outputs under ``root``, or those before a batch, with their ``batch_id``."""
     from pyspark.sql import functions as F
 
-    ids = committed_batches(spark, root)
+    ids = [b for b in committed_batches(spark, root) if before is None or b < before]
     if not ids:
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
     paths = [batch_path(root, b) for b in ids]
