@@ -35,3 +35,14 @@ def test_odd_rows_all_stay(spark):
     assert Counter(tuple(r)[:5] for r in mixed.collect()) == Counter(rows)
     assert mixed.where("mix_slot IS NULL").count() == 0
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_many_small_sources_take_only_their_share(spark):
+    rows = [(i, "x" * 100, "en", "big" if i % 3 == 0 else f"s{i // 3 % 1000}{i % 3}", 100) for i in range(30_000)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), block_chars=500).select("source", "mix_slot").collect()
+    assert len(mixed) == 30_000
+    for end in (600, 1500, 3000, 5000):
+        early = Counter(r.source == "big" for r in mixed if r.mix_slot < end)
+        assert abs(early[True] / early.total() - 1 / 3) < 0.02
+    seen = Counter(r.source for r in mixed if r.mix_slot < 3000 and r.source != "big")
+    assert len(seen) == 2000 and max(seen.values()) <= 10
