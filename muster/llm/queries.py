@@ -46,8 +46,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """When each document is due if all sources are read in proportion."""
-    mixed = mixing.mix_sources(_table(spark, folder, "documents"))
+    """When each document is due if sources are read in proportion to the square root of their size."""
+    docs = _table(spark, folder, "documents")
+    mixed = mixing.mix_sources(docs, mixing.square_root_weights(docs))
     return mixed.select("doc_id", "source", "mix_block", "mix_slot")
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from muster.llm import queries
 from muster.llm.mixing import PERIOD_SLOTS, _schedule, _shares, mix_sources
 from tests.llm.texts import SCHEMA, corpus
 
@@ -46,3 +47,11 @@ def test_many_small_sources_take_only_their_share(spark):
         assert abs(early[True] / early.total() - 1 / 3) < 0.02
     seen = Counter(r.source for r in mixed if r.mix_slot < 3000 and r.source != "big")
     assert len(seen) == 2000 and max(seen.values()) <= 10
+
+
+def test_small_sources_are_raised_to_their_target(spark, tmp_path):
+    rows = [(i, "x" * 65_536, "en", "small" if i % 10 == 0 else "big", 65_536) for i in range(1000)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = queries.mixed_sources(spark, str(tmp_path)).collect()
+    early = Counter(r.source for r in mixed if r.mix_slot < 200)
+    assert len(mixed) == 1000 and abs(early["small"] - 50) <= 1 and abs(early["big"] - 150) <= 1
