@@ -5,7 +5,10 @@ terms that tell the labels apart; how common each of these terms is gets counted
 corpus.  Every document is then compared with the examples through an inverted index
 whose postings lie in blocks.  The greatest weight of each term in each block
 bounds the similarity of all its examples, so blocks that cannot hold one of the
-nearest are never opened and the result is still exact.  Near examples vote, closer
+nearest are never opened and the result is still exact for these terms.  All other
+terms are left out of the cosine: compared by every word, texts are near for their
+subject more than for their tone.  The price is that a text without any telling term is
+not compared at all, not even with an example that is its exact copy.  Near examples vote, closer
 ones with more weight, and the votes are calibrated on the examples themselves.
 """
 
