@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -159,7 +159,8 @@ class Packer:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text: str = "text", sequence_tokens: int = 4096
+    docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text: str = "text", sequence_tokens: int = 4096,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """One row per piece of a document: its id and the columns of ``PIECE``.
 
@@ -167,12 +168,14 @@ def pack_documents(
     ``tokens`` holds the piece's ids as little-endian unsigned 32-bit numbers.  Each
     document ends with ``END_OF_DOCUMENT``, so null and empty texts give that one
     id.  Rows that repeat an id, or have none, are packed like any others.  The
-    tokenizer file is read where this is called and sent along with the tasks.
+    tokenizer file is read where this is called and sent along with the tasks.  With
+    ``order``, documents are sorted by these columns first and ``sequence_id`` follows
+    them from one buffer to the next; within a buffer, pieces lie where they fit.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     end = np.array([END_OF_DOCUMENT], "<u4")
-    narrow = docs.select(id_column, text)
+    narrow = (docs.orderBy(*order) if order else docs).select(id_column, text)
     schema = StructType([narrow.schema[0], *StructType.fromDDL(PIECE).fields])
     id_type = pa.int64() if schema[0].dataType.typeName() == "long" else None
 

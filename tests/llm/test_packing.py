@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from muster.llm.packing import pack_documents
+from muster.llm.packing import SEQUENCE_BITS, pack_documents
 from muster.llm.queries import tokenizer_file
 from tests.llm.texts import SCHEMA, corpus
 
@@ -50,3 +50,20 @@ def test_costs_are_even_and_odd_rows_pass(spark):
     assert full[-1] < 3 * full[0]
     assert sum(p.doc_id is None for p in pieces) == 2
     assert pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_file()).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_sequences_follow_the_order(spark):
+    rows = [(i, "word " * (i % 7 + 1), 400 - i) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, due bigint").repartition(3)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        pieces = pack_documents(docs, tokenizer_file(), order=["due"]).collect()
+    finally:
+        spark.conf.unset(setting)
+    ranges: dict[int, list[int]] = {}
+    for piece in pieces:
+        ranges.setdefault(piece.sequence_id >> SEQUENCE_BITS, []).append(400 - piece.doc_id)
+    spans = [(min(due), max(due)) for _, due in sorted(ranges.items())]
+    assert len(spans) > 1 and all(a[1] < b[0] for a, b in zip(spans[:-1], spans[1:], strict=True))
