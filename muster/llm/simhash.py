@@ -101,19 +101,14 @@ def _midpoint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return met.where(F.size("ids") > 1).select("a", F.explode("ids").alias("b")).where("a <> b").distinct()
 
 
-def similar_groups(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 2
-) -> DataFrame:
-    """One row per document: its id, ``simhash`` and ``component_id``, the smallest id of its group.
-
-    Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
-    Null and empty texts have fingerprint 0 and are linked like any other.  Of rows
-    that repeat an id, each is in the group of its own text; a row without an id
-    joins no group and has a null ``component_id``.
-    """
+def _with_first(docs: DataFrame, id_column: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """(id, text_hash, simhash, first): ``first`` is the smallest (id, simhash) of the row's group."""
     narrow = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
-    prints = pinned(with_fingerprint(narrow, "text", shingle_words).select("id", "simhash"))
-    distinct = pinned(prints.where("id IS NOT NULL").groupBy("simhash").agg(F.min("id").alias("first_id")))
+    prints = pinned(with_fingerprint(narrow, "text", shingle_words).select("id", F.xxhash64("text").alias("text_hash"), "simhash"))
+    # An id may come with several texts, so only together with the fingerprint does it name one node.
+    distinct = pinned(prints.where("id IS NOT NULL").groupBy("simhash").agg(F.min("id").alias("id")).select(
+        "simhash", F.struct("id", "simhash").alias("first_id")
+    ))
 
     keyed = distinct.select("first_id", "simhash", F.explode(_block_keys(F.col("simhash"), max_bits)).alias("key")).select(
         "first_id", "simhash", "key.blocks", "key.bits"
@@ -125,18 +120,32 @@ def similar_groups(
     roots = connected_components(links)
 
     groups = distinct.join(roots, F.col("first_id") == F.col("node"), "left").select(
-        "simhash", F.coalesce("root", "first_id").alias("component_id")
+        "simhash", F.coalesce("root", "first_id").alias("first")
     )
-    return prints.join(groups, "simhash", "left").select(
-        F.col("id").alias(id_column), "simhash", F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")
+    return prints.join(groups, "simhash", "left").select("id", "text_hash", "simhash", "first")
+
+
+def similar_groups(
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """One row per document: its id, ``simhash`` and ``component_id``, the smallest id of its group.
+
+    Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
+    Null and empty texts have fingerprint 0 and are linked like any other.  Of rows
+    that repeat an id, each is in the group of its own text; a row without an id
+    joins no group and has a null ``component_id``.
+    """
+    return _with_first(docs, id_column, text, shingle_words, max_bits).select(
+        F.col("id").alias(id_column), "simhash", F.when(F.col("id").isNotNull(), F.col("first.id")).alias("component_id")
     )
 
 
 def keep_first_of_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Rows without an id all stay; rows that repeat an id stay or go together.
+    Rows without an id all stay; rows that repeat an id and a fingerprint stay or go
+    together, and those that repeat an id with another text are judged by their own.
     """
-    groups = similar_groups(docs, "doc_id", "text", shingle_words, max_bits)
-    later = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_first(docs, "doc_id", "text", shingle_words, max_bits)
+    later = rows.where("id <> first.id OR simhash <> first.simhash").select(F.col("id").alias("doc_id"), F.col("text_hash").alias("_hash"))
+    return docs.withColumn("_hash", F.xxhash64("text")).join(later, ["doc_id", "_hash"], "left_anti").select(docs.columns)

@@ -69,3 +69,10 @@ def test_empty_table_and_repeated_ids(spark):
     assert simhash.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     twice = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (4, None), (9, "")], "doc_id bigint, text string")
     assert sorted((r.doc_id, r.component_id) for r in simhash.similar_groups(twice).collect()) == [(1, 1), (1, 1), (4, 4), (9, 4)]
+
+
+def test_an_id_with_two_texts_loses_neither(spark):
+    one, other = "a b c d", "other words here now"
+    rows = spark.createDataFrame([(1, one), (3, one), (3, other), (9, other)], "doc_id bigint, text string")
+    kept = simhash.keep_first_of_group(rows).collect()
+    assert sorted(map(tuple, kept)) == [(1, one), (3, other)]
