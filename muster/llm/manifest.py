@@ -61,26 +61,28 @@ def _flanks(level: Column, at: Column) -> Column:
     return F.struct(left.cast("string").alias("left"), right.cast("string").alias("right"))
 
 
-def _climb(nodes: DataFrame, largest: int, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _climb(nodes: DataFrame, sizes: DataFrame, largest: int, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Every node with what ``finish`` says of its tree's root, and the path up to there before the path ``finish`` gives.
 
-    ``nodes``: tree, at (from 0), size (of the tree), hash, and ``row``, which is carried along.
+    ``nodes``: tree, at (from 0), hash, and ``row``, which is carried along; ``sizes``: tree, size.
     """
     if largest <= 1:
         return finish(nodes)
     block = F.floor(F.col("at") / BLOCK)
+    # Sizes are joined by block, not by tree, as one tree may hold a third of all nodes.
+    known = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("size") - 1) / BLOCK)))
     blocks = (
-        nodes.groupBy("tree", "size", block.alias("block"))
+        nodes.groupBy("tree", block.alias("block"))
         .agg(F.array_sort(F.collect_list(F.struct("at", "hash", "row"))).alias("nodes"))
+        .join(sizes.select("tree", "size", known.alias("block")), ["tree", "block"])
         .withColumn("low", F.array_join(F.col("nodes.hash"), "").cast("binary"))
         .withColumn("high", F.when(F.col("size") > 1, _parents(F.col("low"))).otherwise(F.col("low")))
     )
     top = F.when(F.col("size") > FANOUT, _parents(F.col("high"))).otherwise(F.col("high")).cast("string")
-    above = blocks.select(
-        "tree", F.col("block").alias("at"), F.ceil(F.col("size") / BLOCK).alias("size"), top.alias("hash"), F.lit(0).alias("row")
-    )
-    known = _climb(above, -(-largest // BLOCK), finish).drop("size", "hash", "row").withColumnRenamed("at", "block")
-    found = blocks.join(known, ["tree", "block"]).select("*", F.posexplode("nodes").alias("i", "node"))
+    above = blocks.select("tree", F.col("block").alias("at"), top.alias("hash"), F.lit(0).alias("row"))
+    fewer = sizes.select("tree", F.ceil(F.col("size") / BLOCK).alias("size"))
+    proved = _climb(above, fewer, -(-largest // BLOCK), finish).drop("hash", "row").withColumnRenamed("at", "block")
+    found = blocks.join(proved, ["tree", "block"]).select("*", F.posexplode("nodes").alias("i", "node"))
     steps = F.filter(
         F.array(
             F.when(F.col("size") > 1, _flanks(F.col("low"), F.col("i"))),
@@ -89,7 +91,7 @@ def _climb(nodes: DataFrame, largest: int, finish: Callable[[DataFrame], DataFra
         lambda step: step.isNotNull(),
     )
     return found.select(
-        "tree", "node.at", "size", "node.hash", "node.row", "subroot", "root", F.concat(steps, F.col("path")).alias("path")
+        "tree", "node.at", "node.hash", "node.row", "subroot", "root", F.concat(steps, F.col("path")).alias("path")
     )
 
 
@@ -98,10 +100,10 @@ def _top_tree(roots: DataFrame) -> DataFrame:
     placed = pinned(with_position(roots.select("tree", "hash"), ["tree"]))
     count = placed.count()
     leaves = placed.select(
-        F.lit("").alias("tree"), (F.col("position") - 1).alias("at"), F.lit(count).alias("size"), "hash",
-        F.struct("tree").alias("row"),
+        F.lit("").alias("tree"), (F.col("position") - 1).alias("at"), "hash", F.struct("tree").alias("row")
     )
-    done = _climb(leaves, count, lambda top: top.select(
+    size = leaves.sparkSession.range(1).select(F.lit("").alias("tree"), F.lit(count).cast("bigint").alias("size"))
+    done = _climb(leaves, size, count, lambda top: top.select(
         "*", F.lit(None).cast("string").alias("subroot"), F.col("hash").alias("root"), F.array().cast(PATH).alias("path")
     ))
     found = done.select("row.tree", F.col("hash").alias("subroot"), "root", "path")
@@ -133,10 +135,10 @@ def build_manifest(
         F.struct(F.col(id_column).alias("id"), *[column.alias(name) for name, column in keep.items()]).alias("row"),
     ))
     sizes = pinned(leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size")))
-    placed = with_position(leaves, ["id", "hash"], ["tree"]).join(sizes, "tree")
-    nodes = placed.select("tree", (F.col("position") - 1).alias("at"), "size", "hash", "row")
+    placed = with_position(leaves, ["id", "hash"], ["tree"])
+    nodes = placed.select("tree", (F.col("position") - 1).alias("at"), "hash", "row")
     largest = sizes.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
-    return _climb(nodes, max(largest, 1), _top_tree).select(
+    return _climb(nodes, sizes, max(largest, 1), _top_tree).select(
         F.col("row.id").alias(id_column), F.col("hash").alias("leaf"), "subroot", "root", "path",
         *[F.col("row")[name].alias(name) for name in keep],
     )
