@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.llm import licences, lines, mixing, packing, repeats, simhash, site_quality, toxicity, vectors
+from muster.llm import licences, lines, mixing, packing, phrases, repeats, simhash, site_quality, toxicity, vectors
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -84,3 +84,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     labels = _table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
     return site_quality.score_quality(docs, site_quality.learn(docs, labels), site=F.col("source"), section=F.col("lang"))
+
+
+def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in each language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"), max_words=3, least=10, top=2000)
