@@ -13,6 +13,7 @@ frequent in the whole corpus go on to the joins that score them.
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections.abc import Iterator
 
@@ -27,9 +28,9 @@ from muster.checkpoints import pinned
 from muster.llm.arrow import utf8_texts
 
 #: Text that is indexed at once; longer texts are cut between two pieces.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 #: Text whose phrases are added up by one task.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 BREAK = b"\xff"  # never part of UTF-8
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes.maketrans(
@@ -141,9 +142,8 @@ def count_phrases(docs: DataFrame, text: str, group: str, max_words: int, least:
     def index(waiting: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, texts in waiting.items():
             for shard in _shards(BREAK.join(texts).translate(_NORMAL)):
-                rows = list(_count_shard(shard, max_words, parts))
-                for at in range(0, len(rows), 1024):
-                    part, phrases, counts = zip(*rows[at : at + 1024], strict=True)
+                for rows in itertools.batched(_count_shard(shard, max_words, parts), 256):
+                    part, phrases, counts = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(part)), pa.array(part), pa.array(phrases, pa.binary()), pa.array(counts, pa.binary())],
                         schema=schema,
