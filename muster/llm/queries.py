@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.llm import licences, lines, mixing, packing, phrases, repeats, simhash, site_quality, toxicity, vectors
+from muster.llm import licences, lines, mixing, packing, phrases, repeats, simhash, site_quality, toxicity, vectors, wrappers
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -89,3 +89,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 most telling phrases of two or three words in each language."""
     return phrases.mine_phrases(_table(spark, folder, "documents"), max_words=3, least=10, top=2000)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = wrappers.main_texts(_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
