@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from muster.llm.columns import restored, set_aside
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -55,8 +57,9 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     results = ["clean_text", *counts, "base_failed", "kept"]
-    own = [c for c in docs.columns if c.lower() not in results]
-    body = F.coalesce(F.col(text), F.lit(""))
+    kept = [c for c in docs.columns if c.lower() not in results]
+    docs, own = set_aside(docs.select(*[f"`{c}`" for c in kept]), text=text), ["text", "others"]
+    body = F.coalesce(F.col("text"), F.lit(""))
     trimmed = F.btrim(body, F.lit(WHITE_SPACE))
     split = docs.select(
         *own,
@@ -99,5 +102,5 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.when(F.col("_whole"), F.col("word_chars")).otherwise(F.length(F.regexp_replace("clean_text", SPACES, "")))
     return counted.withColumn("base_failed", failed).select(
-        *own, *results[:-1], (~F.col("base_failed") & (100 * left >= MIN_LEFT_PERCENT * F.col("word_chars"))).alias("kept")
+        *restored(kept, text=text), *results[:-1], (~F.col("base_failed") & (100 * left >= MIN_LEFT_PERCENT * F.col("word_chars"))).alias("kept")
     )

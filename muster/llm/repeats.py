@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.arrow import MAX_SLICE_ROWS, utf8_texts, with_arrow_columns
+from muster.llm.columns import restored, set_aside
 
 WORD = re.compile(rb"[^ \t-\r]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -139,8 +140,10 @@ def remove_repeats(
     repeat an id count as one document's, and each keeps the windows that start
     there.  A row without an id stays whole and removes nothing elsewhere.
     """
-    columns = docs.columns
-    docs = docs.withColumn(id_column, F.col(id_column).cast("bigint"))
+    own = {"id": id_column, "text": text}
+    kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
+    docs = set_aside(docs.select(*[f"`{c}`" for c in kept]), **own).withColumn("id", F.col("id").cast("bigint"))
+    id_column, text = "id", "text"
     *levels, last = level_lengths(window_words, first_words)
     state, done = docs, []
     for length in levels:
@@ -170,5 +173,4 @@ def remove_repeats(
         return [pa.array(texts, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
 
     cut = with_arrow_columns(state, f"`{text}` string, n_words bigint, n_removed bigint", compute)
-    own = [c for c in columns if c.lower() not in ("n_words", "n_removed")]
-    return cut.select(*own, "n_words", "n_removed")
+    return cut.select(*restored(kept, **own), "n_words", "n_removed")

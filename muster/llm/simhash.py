@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from muster.checkpoints import pinned
 from muster.llm.arrow import utf8_texts, with_arrow_columns
+from muster.llm.columns import restored, set_aside
 from muster.llm.components import connected_components
 
 BITS = 64
@@ -147,5 +148,7 @@ def keep_first_of_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     together, and those that repeat an id with another text are judged by their own.
     """
     rows = _with_first(docs, "doc_id", "text", shingle_words, max_bits)
-    later = rows.where("id <> first.id OR simhash <> first.simhash").select(F.col("id").alias("doc_id"), F.col("text_hash").alias("_hash"))
-    return docs.withColumn("_hash", F.xxhash64("text")).join(later, ["doc_id", "_hash"], "left_anti").select(docs.columns)
+    later = rows.where("id <> first.id OR simhash <> first.simhash").select("id", "text_hash")
+    own = {"id": "doc_id", "text": "text"}
+    judged = set_aside(docs, **own).withColumn("text_hash", F.xxhash64("text"))
+    return judged.join(later, ["id", "text_hash"], "left_anti").select(restored(docs.columns, **own))

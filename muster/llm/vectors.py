@@ -119,7 +119,9 @@ def _compare(threshold: float):
         a, b = np.nonzero(linked)
         if not len(a):
             return pa.table({"id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
-        codes = cells(unit)
+        some = np.unique(np.concatenate([a, b]))
+        codes = np.zeros((len(ids), *cells(unit[some[:1]]).shape[1:]), np.int64)
+        codes[some] = cells(unit[some])
         n = np.zeros(len(ids), np.int64)
         for at in range(0, len(a), 100_000):
             x, y = a[at : at + 100_000], b[at : at + 100_000]
@@ -135,7 +137,6 @@ def _compare(threshold: float):
             np.minimum.at(root, b, lowest)
             if (root == before).all():
                 break
-        some = np.unique(np.concatenate([a, b]))
         return pa.table({"id": ids[some], "n": n[some], "root": root[some]})
 
     return compare
