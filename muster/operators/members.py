@@ -15,7 +15,7 @@ from muster.functions import jsonbody as J
 from muster.functions.handles import folded_handle, handle_reason, strip_one_at
 from muster.functions.phones import strict_phone, strict_phone_reason
 from muster.functions.text import is_blank
-from muster.operators.claims import resolve_claims
+from muster.operators.claims import first_claims_win, resolve_claims
 from muster.operators.cleaning import patch_decision
 from muster.operators.ranking import with_position
 from muster.sources.requests import distinct_requests, with_body
@@ -148,7 +148,7 @@ def patch_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, DataF
     start_conflict = F.col("_holder").isNotNull() & (F.col("_holder") != F.col("target_id"))
     r = r.withColumn("_eligible", eligible & ~start_conflict)
     contenders = r.where("_eligible").select("seq", F.col("target_id").alias("member"), "telegram")
-    state = resolve_claims(
+    state = first_claims_win(
         contenders.select("seq", "member"),
         contenders.where(F.col("telegram").isNotNull()).select(
             "seq", F.lit("telegram").alias("key"), F.col("telegram").alias("value")

@@ -115,6 +115,11 @@ def participant_counts(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     granted = outcomes.where(F.col("status") == "SUCCESS").groupBy("event_id").agg(
         F.count(F.lit(1)).alias("granted")
     )
+    return _raised(events, granted)
+
+
+def _raised(events: DataFrame, granted: DataFrame) -> DataFrame:
+    """(id, participants_current, granted) after adding (event_id, granted)."""
     out = events.select("id", "participants_current").join(
         granted.withColumnRenamed("event_id", "id"), "id", "left"
     )
@@ -126,8 +131,14 @@ def participant_counts(events: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def raise_counters(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The events table with participant counters raised by granted seats."""
-    counts = participant_counts(events, outcomes).select("id", F.col("participants_current").alias("_pc"))
+    """The events table with participant counters raised by the seats granted in a batch."""
+    granted = outcomes.where(F.col("status") == "SUCCESS").groupBy("event_id").agg(F.count(F.lit(1)).alias("granted"))
+    return add_granted(events, granted)
+
+
+def add_granted(events: DataFrame, granted: DataFrame) -> DataFrame:
+    """The events table with participant counters raised by (event_id, granted)."""
+    counts = _raised(events, granted).select("id", F.col("participants_current").alias("_pc"))
     cols = [F.col("_pc").alias(c) if c == "participants_current" else F.col(c) for c in events.columns]
     return events.join(counts, "id", "left").select(*cols)
 
