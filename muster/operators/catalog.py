@@ -220,7 +220,7 @@ def _news_fields(r: DataFrame) -> DataFrame:
         (F.col("_ok") & date_ok).alias("_well_formed"),
         missing.alias("_missing"), too_long.alias("_too_long"),
         *[J.jtext(v, f).alias(f) for f in NEWS_TEXT],
-        F.when(J.jtype(v, "news_date") == "STRING", F.to_timestamp_ntz(date_text, F.lit("yyyy-MM-dd'T'HH:mm:ss"))).alias("news_date"),
+        F.when((J.jtype(v, "news_date") == "STRING") & date_ok, F.to_timestamp_ntz(date_text, F.lit("yyyy-MM-dd'T'HH:mm:ss"))).alias("news_date"),
     )
 
 

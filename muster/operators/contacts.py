@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muster.operators.lookups import verify_contacts
-from muster.operators.members import _apply_last_values
+from muster.operators.lookups import contact_checks, verify_contacts
+from muster.operators.members import _apply_last_values, apply_links
 
 
 def confirm_contacts(bot_updates: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,3 +34,12 @@ def confirm_contacts(bot_updates: DataFrame, users: DataFrame) -> tuple[DataFram
         F.col("update_id").alias("seq"), F.col("user_id").alias("target_id"), "telegram_id"
     )
     return outcomes, _apply_last_values(users, updated, ["telegram_id"])
+
+
+def link_verified(bot_updates: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Link the chat id and the phone of each verified contact to its account, as account-link requests do."""
+    links = contact_checks(bot_updates, users).where("outcome = 'VERIFIED'").select(
+        F.col("update_id").alias("seq"), F.col("user_id").alias("target_id"), F.lit(True).alias("_ok"),
+        F.lit(None).cast("string").alias("telegram"), F.col("tg_user_id").alias("telegram_id"), F.col("phone").alias("phone_number"),
+    )
+    return apply_links(links, users)

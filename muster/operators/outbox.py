@@ -258,7 +258,7 @@ def mark_published(notifications: DataFrame, published: DataFrame, run_time=None
     )
 
 
-DEFAULT_CURSOR_BEFORE = "2024-01-31T23:00:00Z"
+DEFAULT_CURSOR_BEFORE = "2024-01-30T00:00:00Z"
 MESSAGE_PREFIX = "🔔 Уведомление: "
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from muster import DEFAULT_AS_OF, DEFAULT_TZ
+from muster.checkpoints import pinned
 from muster.functions.schedule import Clock
 from muster.operators import catalog as G
 from muster.operators import registration as R
 from muster.operators import reports
+from muster.plans.output import stored
 from muster.sources.tables import Tables
 
 
@@ -34,8 +36,15 @@ def register_for_events(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
     return R.register_for_events(t.requests, t.club_events, t.users, t.user_events, Clock(as_of, tz))
 
 
-def process_registrations(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
-    return register_for_events(spark, folder, as_of, tz).drop("added")
+def process_registrations(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ, out: str | None = None
+) -> DataFrame:
+    t = Tables(spark, folder)
+    statuses = pinned(register_for_events(spark, folder, as_of, tz).drop("added"))
+    return stored(
+        statuses, out, user_events=t.user_events.unionByName(R.new_registrations(statuses)),
+        club_events=R.raise_counters(t.club_events, statuses),
+    )
 
 
 def participant_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -53,46 +62,55 @@ def event_attendance(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_O
     return reports.event_attendance(t.requests, t.club_events, t.user_events, register_for_events(spark, folder, as_of, tz), tz)
 
 
-def create_events(spark: SparkSession, folder: str) -> DataFrame:
+def create_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return G.create_events(t.requests, t.users, t.club_events)[0]
+    outcomes, created = G.create_events(t.requests, t.users, t.club_events)
+    return stored(outcomes, out, club_events=t.club_events.unionByName(created))
 
 
-def patch_events(spark: SparkSession, folder: str) -> DataFrame:
+def patch_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return G.patch_events(t.requests, t.club_events)[0]
+    outcomes, club_events = G.patch_events(t.requests, t.club_events)
+    return stored(outcomes, out, club_events=club_events)
 
 
-def delete_events(spark: SparkSession, folder: str) -> DataFrame:
+def delete_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return G.delete_events(t.requests, t.club_events, t.user_events, t.notifications)[0]
+    outcomes, events, notifications = G.delete_events(t.requests, t.club_events, t.user_events, t.notifications)
+    return stored(outcomes, out, club_events=events, notifications=notifications)
 
 
-def create_achievements(spark: SparkSession, folder: str) -> DataFrame:
+def create_achievements(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return G.create_achievements(t.requests, t.achievements)[0]
+    outcomes, created = G.create_achievements(t.requests, t.achievements)
+    return stored(outcomes, out, achievements=t.achievements.unionByName(created))
 
 
-def delete_achievements(spark: SparkSession, folder: str) -> DataFrame:
+def delete_achievements(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return G.delete_achievements(t.requests, t.achievements, t.user_achievements)[0]
+    outcomes, achievements = G.delete_achievements(t.requests, t.achievements, t.user_achievements)
+    return stored(outcomes, out, achievements=achievements)
 
 
-def award_achievements(spark: SparkSession, folder: str) -> DataFrame:
+def award_achievements(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return G.award_achievements(t.requests, t.users, t.achievements, t.user_achievements)[0]
+    outcomes, created = G.award_achievements(t.requests, t.users, t.achievements, t.user_achievements)
+    return stored(outcomes, out, user_achievements=t.user_achievements.unionByName(created))
 
 
-def create_news(spark: SparkSession, folder: str) -> DataFrame:
+def create_news(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return G.create_news(t.requests, t.users, t.news)[0]
+    outcomes, created = G.create_news(t.requests, t.users, t.news)
+    return stored(outcomes, out, news=t.news.unionByName(created))
 
 
-def replace_news(spark: SparkSession, folder: str) -> DataFrame:
+def replace_news(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return G.replace_news(t.requests, t.news)[0]
+    outcomes, news = G.replace_news(t.requests, t.news)
+    return stored(outcomes, out, news=news)
 
 
-def delete_news(spark: SparkSession, folder: str) -> DataFrame:
+def delete_news(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return G.delete_news(t.requests, t.news)[0]
+    outcomes, news = G.delete_news(t.requests, t.news)
+    return stored(outcomes, out, news=news)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators import cleaning as C
+from muster.operators import contacts
 from muster.operators import lookups as K
 from muster.operators import members as M
-from muster.sources.requests import decode_requests as _decode
+from muster.plans.output import stored
 from muster.sources.tables import Tables
 
 
@@ -39,10 +40,6 @@ def authorize_patches(spark: SparkSession, folder: str) -> DataFrame:
     return C.authorize_patches(Tables(spark, folder).requests)
 
 
-def decode_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return _decode(Tables(spark, folder).requests)
-
-
 def lookup_by_id(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return K.lookup_by_id(t.requests, t.users, t.club_events, t.achievements, t.news)
@@ -73,31 +70,36 @@ def resolve_identity(spark: SparkSession, folder: str) -> DataFrame:
     return K.resolve_identity(t.requests, t.users)
 
 
-def verify_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def verify_contacts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Outcome of every contact check; verified chat ids and phones are linked to their accounts."""
     t = Tables(spark, folder)
-    return K.verify_contacts(t.bot_updates, t.users)
+    return stored(K.verify_contacts(t.bot_updates, t.users), out, users=contacts.link_verified(t.bot_updates, t.users)[1])
 
 
 def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return M.duplicate_accounts(Tables(spark, folder).users)
 
 
-def create_users(spark: SparkSession, folder: str) -> DataFrame:
+def create_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return M.create_users(t.requests, t.users)[0]
+    outcomes, created = M.create_users(t.requests, t.users)
+    return stored(outcomes, out, users=t.users.unionByName(created))
 
 
-def patch_users(spark: SparkSession, folder: str) -> DataFrame:
+def patch_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return M.patch_users(t.requests, t.users)[0]
+    outcomes, users = M.patch_users(t.requests, t.users)
+    return stored(outcomes, out, users=users)
 
 
-def link_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def link_accounts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return M.link_accounts(t.requests, t.users)[0]
+    outcomes, users = M.link_accounts(t.requests, t.users)
+    return stored(outcomes, out, users=users)
 
 
-def delete_users(spark: SparkSession, folder: str) -> DataFrame:
+def delete_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     names = ["users", "club_events", "user_events", "user_achievements", "news", "notifications"]
-    return M.delete_users(t.requests, {n: getattr(t, n) for n in names})[0]
+    outcomes, users = M.delete_users(t.requests, {n: getattr(t, n) for n in names})
+    return stored(outcomes, out, users=users)

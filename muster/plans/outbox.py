@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.operators import chatbot as B
 from muster.operators import outbox as O
 from muster.operators import reports
+from muster.plans.output import stored
 from muster.sources.tables import Tables
 
 
-def create_notifications(spark: SparkSession, folder: str) -> DataFrame:
+def create_notifications(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return O.create_notifications(t.requests, t.users, t.club_events, t.notifications)[0]
+    outcomes, created = O.create_notifications(t.requests, t.users, t.club_events, t.notifications)
+    return stored(outcomes, out, notifications=t.notifications.unionByName(created))
 
 
 def assign_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,39 +22,40 @@ def assign_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return O.assign_defaults(t.requests, t.users, t.club_events, t.notifications)
 
 
-def mark_queued(spark: SparkSession, folder: str) -> DataFrame:
+def mark_queued(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return O.single_action(t.requests, t.notifications, "mark_queued")[0]
+    outcomes, notifications = O.single_action(t.requests, t.notifications, "mark_queued")
+    return stored(outcomes, out, notifications=notifications)
 
 
-def mark_sent(spark: SparkSession, folder: str) -> DataFrame:
+def mark_sent(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return O.single_action(t.requests, t.notifications, "mark_sent")[0]
+    outcomes, notifications = O.single_action(t.requests, t.notifications, "mark_sent")
+    return stored(outcomes, out, notifications=notifications)
 
 
-def retry_failed(spark: SparkSession, folder: str) -> DataFrame:
+def retry_failed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return O.single_action(t.requests, t.notifications, "retry_failed")[0]
+    outcomes, notifications = O.single_action(t.requests, t.notifications, "retry_failed")
+    return stored(outcomes, out, notifications=notifications)
 
 
-def mark_failed(spark: SparkSession, folder: str) -> DataFrame:
+def mark_failed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return O.mark_failed(t.requests, t.notifications)[0]
+    outcomes, notifications = O.mark_failed(t.requests, t.notifications)
+    return stored(outcomes, out, notifications=notifications)
 
 
-def apply_notification_actions(spark: SparkSession, folder: str) -> DataFrame:
+def apply_notification_actions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return O.apply_notification_actions(t.requests, t.notifications)[0]
+    outcomes, notifications = O.apply_notification_actions(t.requests, t.notifications)
+    return stored(outcomes, out, notifications=notifications)
 
 
 def pending_batch(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return O.pending_batch(Tables(spark, folder).notifications, n)
 
 
-def publish_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    return O.publish_batches(Tables(spark, folder).notifications)
-
-
 def fan_out(spark: SparkSession, folder: str, cursor: int | None = None) -> DataFrame:
     t = Tables(spark, folder)
     n = t.notifications
@@ -64,9 +67,10 @@ def advance_cursor(spark: SparkSession, folder: str, cursor: int | None = None)
     return O.advance_cursor(n, O.default_cursor(n) if cursor is None else cursor)
 
 
-def upsert_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_subscriptions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return B.upsert_subscriptions(t.subscriptions, t.bot_updates)
+    merged = B.upsert_subscriptions(t.subscriptions, t.bot_updates)
+    return stored(merged, out, subscriptions=merged.drop("changed"))
 
 
 def redeem_codes(spark: SparkSession, folder: str) -> DataFrame:

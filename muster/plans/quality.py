@@ -1,4 +1,4 @@
-"""Table checks, roster import and page export jobs over a table folder."""
+"""Table checks and roster jobs over a table folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.checkpoints import pinned
 from muster.operators import constraints as Q
-from muster.operators import export as X
 from muster.operators import roster as W
 from muster.sources.tables import Tables
 
@@ -30,34 +29,10 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_references(_tables(spark, folder))
 
 
-def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.findings(_tables(spark, folder))
-
-
 def bind_headers(spark: SparkSession, folder: str) -> DataFrame:
     return W.bind_headers(Tables(spark, folder).roster_rows).drop("cells")
 
 
-def import_rosters(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return W.import_rosters(t.roster_rows, t.users)[0]
-
-
 def import_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return W.import_summary(t.roster_rows, pinned(W.import_rosters(t.roster_rows, t.users)[0]))
-
-
-def export_pages(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return X.export_pages(t.requests, t.users)
-
-
-def export_event_pages(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return X.export_event_pages(t.requests, t.club_events)
-
-
-def export_achievement_pages(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return X.export_achievement_pages(t.requests, t.achievements)

@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 
 from muster.operators import contacts
-from muster.plans import writes
+from muster.plans import calendar, members, outbox, writes
 from tests.conftest import data_dir
 from tests.helpers import T0, event, requests, table, user
 
@@ -12,13 +12,13 @@ from tests.helpers import T0, event, requests, table, user
 def test_typed_copies_and_checks(spark):
     folder = data_dir("odd")
     out = tempfile.mkdtemp(prefix="copies-")
-    counts = {r.table_name: r.rows for r in writes.write_typed_copies(spark, folder, out).collect()}
+    counts = {r.table_name: r.rows for r in writes.load_tables(spark, folder, out).collect()}
     for name, n in counts.items():
         assert spark.read.parquet(f"{out}/{name}").count() == n
     assert "status" in spark.read.parquet(f"{out}/notifications").columns
 
     checked = tempfile.mkdtemp(prefix="checked-")
-    found = writes.validate_and_write(spark, folder, checked)
+    found = writes.validate_tables(spark, folder, checked)
     users = spark.read.parquet(f"{checked}/clean/users").count() + spark.read.parquet(f"{checked}/quarantine/users").count()
     assert users == spark.read.parquet(f"{folder}/users.parquet").count()
     assert found.count() == spark.read.parquet(f"{checked}/findings").count()
@@ -64,6 +64,6 @@ def test_failures_reach_the_written_outbox(spark):
     folder, out = tempfile.mkdtemp(prefix="outbox-"), tempfile.mkdtemp(prefix="acted-")
     table(spark, "notifications", [(i, 1, None, "info", "hello", "sent", 1, None, T0, None, T0) for i in (1, 2)]).write.parquet(f"{folder}/notifications.parquet")
     requests(spark, [(s, "mark_failed", None, None, 1, {"error": f"e{s}"}) for s in (1, 2)]).write.parquet(f"{folder}/requests.parquet")
-    writes.act_and_write(spark, folder, out, "mark_failed")
+    outbox.mark_failed(spark, folder, out)
     got = {r.id: (r.status, r.retry_count, r.last_error) for r in spark.read.parquet(f"{out}/notifications").collect()}
     assert got == {1: ("failed", 3, "e2"), 2: ("sent", 1, None)}
