@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from muster.functions import jsonbody as J
 from muster.functions import paging as P
 from muster.functions.schedule import Clock, is_ongoing, is_past, is_upcoming
+from muster.operators.page_ranges import rows_at
 from muster.operators.ranking import with_position
 from muster.operators.views import ACHIEVEMENT_VIEW_COLUMNS
 from muster.sources.requests import distinct_requests, with_body
@@ -163,19 +164,22 @@ def _keyed_orders(df: DataFrame, group: str, keys: dict[str, list[Column]]) -> D
     return out
 
 
+GENERIC_KEYS = ("_k0", "_k1", "_k2", "_k3")
+
+
 def _generic_order() -> list[Column]:
-    return [F.col(c).asc() for c in ("_k0", "_k1", "_k2", "_k3")]
+    return [F.col(c).asc() for c in GENERIC_KEYS]
 
 
 def _none() -> Column:
     return F.lit(None)
 
 
-def user_orders(users: DataFrame, sorts: DataFrame) -> DataFrame:
-    """Positions of every member under each of ``sorts``: name, role, rating or id."""
+def user_orders(users: DataFrame) -> DataFrame:
+    """Every member once under each order: name, role, rating or id."""
     role_null = F.col("role").isNull()
     rating_known = F.col("rating").isNotNull()
-    stacked = _keyed_orders(
+    return _keyed_orders(
         users.select(F.col("id").alias("user_id"), "full_name", "role", "rating"),
         "sort",
         {
@@ -186,19 +190,16 @@ def user_orders(users: DataFrame, sorts: DataFrame) -> DataFrame:
             "rating": [rating_known, _none(), -F.col("rating").cast("bigint"), _none()],
             "id": [F.lit(0), _none(), _none(), _none()],
         },
-    )
-    stacked = stacked.join(sorts, "sort", "left_semi")
-    return with_position(stacked, [*_generic_order(), F.col("user_id").asc()], ["sort"]).select(
-        "sort", "position", "user_id"
-    )
+    ).select("sort", *GENERIC_KEYS, "user_id")
 
 
 def list_users(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Each member listing request's page of member ids."""
+    """Each member listing request's page of member ids; only members near a wanted page are sorted."""
     reqs = normalize_list_requests(requests, ("list_users",))
     wanted = wanted_positions(reqs).select("seq", "sort", "position")
-    ranked = user_orders(users, reqs.select("sort").distinct())
-    return _page_rows(wanted, ranked, ["sort"]).select("seq", "position", "user_id")
+    members = user_orders(users).join(reqs.select("sort").distinct(), "sort", "left_semi")
+    page = rows_at(members, [*GENERIC_KEYS, "user_id"], "sort", wanted)
+    return page.select("seq", F.col("position").cast("int").alias("position"), "user_id")
 
 
 def list_events(events: DataFrame) -> DataFrame:
