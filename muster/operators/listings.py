@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from muster.checkpoints import pinned
 from muster.functions import jsonbody as J
 from muster.functions import paging as P
 from muster.functions.schedule import Clock, is_ongoing, is_past, is_upcoming
@@ -195,7 +196,7 @@ def user_orders(users: DataFrame) -> DataFrame:
 
 def list_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Each member listing request's page of member ids; only members near a wanted page are sorted."""
-    reqs = normalize_list_requests(requests, ("list_users",))
+    reqs = pinned(normalize_list_requests(requests, ("list_users",)).select("seq", "sort", "offset", "limit"))
     wanted = wanted_positions(reqs).select("seq", "sort", "position")
     members = user_orders(users).join(reqs.select("sort").distinct(), "sort", "left_semi")
     page = rows_at(members, [*GENERIC_KEYS, "user_id"], "sort", wanted)

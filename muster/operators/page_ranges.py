@@ -8,7 +8,7 @@ Pages show few of a table's positions, so most of a full sort would be thrown aw
 3. only rows of ranges that hold a wanted position are sorted.
 
 Both lookups, of a row's range and of a position's range, are binary searches in an array of
-at most ``2 ** SEARCH_STEPS`` entries that lies beside every row.
+fewer than ``2 ** SEARCH_STEPS`` entries.
 """
 
 from __future__ import annotations
@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 from muster.checkpoints import pinned
 from muster.operators.ranking import with_position
 
-SEARCH_STEPS = 10
+SEARCH_STEPS = 7
 
 
-def _with_rank(df: DataFrame, values: str, value: Column, name: str) -> DataFrame:
-    """Add ``name``: how many entries of the ascending array ``values`` are not above ``value``."""
-    df = df.withColumn(name, F.lit(0))
-    for step in (2**i for i in reversed(range(SEARCH_STEPS))):
-        entry = F.get(F.col(values), F.col(name) + (step - 1))  # null past the end
-        df = df.withColumn(name, F.when(value >= entry, F.col(name) + step).otherwise(F.col(name)))
-    return df
+def _rank(values: Column, value: Column) -> Column:
+    """How many entries of the ascending array ``values`` are not above ``value``."""
+    steps = F.array(*[F.lit(2**i) for i in reversed(range(SEARCH_STEPS))])
+
+    def narrow(found: Column, step: Column) -> Column:
+        entry = F.get(values, found + step - 1)  # null past the end
+        return F.when(value >= entry, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), narrow)
 
 
 def rows_at(df: DataFrame, order: Sequence[str], group: str, wanted: DataFrame) -> DataFrame:
@@ -42,14 +44,14 @@ def rows_at(df: DataFrame, order: Sequence[str], group: str, wanted: DataFrame)
     key = F.struct(group, *order)
     sample = df.select(key.alias("key")).orderBy(F.xxhash64("key"), "key").limit(2**SEARCH_STEPS - 1)
     bounds = pinned(sample.agg(F.sort_array(F.collect_list("key")).alias("_bounds")))
-    ranged = _with_rank(df.crossJoin(F.broadcast(bounds)), "_bounds", key, "_range").drop("_bounds")
+    ranged = df.crossJoin(F.broadcast(bounds)).withColumn("_range", _rank(F.col("_bounds"), key)).drop("_bounds")
 
     # One row per group: its ranges with the number of rows before and up to the end of each.
     sizes = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("rows"))
     starts = sizes.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("_range", "rows"))).alias("sizes"))
     before = F.transform("sizes", lambda _, i: F.aggregate(F.slice("sizes", 1, i), F.lit(0).cast("bigint"), lambda n, s: n + s["rows"]))
     starts = starts.select(group, F.col("sizes._range").alias("_ranges"), before.alias("_before"))
-    found = _with_rank(wanted.join(F.broadcast(starts), group), "_before", F.col("position") - 1, "_nth")
+    found = wanted.join(F.broadcast(starts), group).withColumn("_nth", _rank(F.col("_before"), F.col("position") - 1))
     found = pinned(found.select(
         *wanted.columns, F.get("_ranges", F.col("_nth") - 1).alias("_range"),
         (F.col("position") - F.get("_before", F.col("_nth") - 1)).alias("_at"),

@@ -29,7 +29,7 @@ def test_equal_to_a_full_sort(spark, rows, monkeypatch):
     want = wanted.join(with_position(rows, ["a", "id"], ["sort"]), ["sort", "position"]).select(got.columns)
     assert spark_rows(got) == spark_rows(want)
     assert got.count() > 600
-    assert sorted_rows[0] < 2_000  # of 20,000
+    assert sorted_rows[0] < 5_000  # of 20,000
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])
