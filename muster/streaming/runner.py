@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from muster.checkpoints import ensure_checkpoint_dir
 from muster.sources.schemas import SCHEMAS
@@ -34,15 +35,18 @@ def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     )
 
 
+def start(stream: DataFrame, handle_batch, checkpoint: str, **trigger) -> StreamingQuery:
+    """Start a query that saves its progress in ``checkpoint``.
+
+    ``stop()`` ends it at any moment: a batch it cuts short runs again, and replaces its output, on the next start.
+    """
+    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
+
+
 def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str) -> None:
     """Process everything available now, then stop (progress saved in ``checkpoint``)."""
-    query = (
-        stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start(stream, handle_batch, checkpoint, availableNow=True).awaitTermination()
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
