@@ -7,8 +7,9 @@ weights.  These are the block's release time and deadline, in slots of one block
 Earliest deadline first then keeps every source within one block of that flow at every
 slot, and fills every slot.  All times are worked out in whole numbers, so nothing drifts.
 
-The schedule has about ``SCHEDULED_BLOCKS`` slots at most, as blocks grow with the
-corpus.  Sources with less than 1/``LEAST_PART`` of the weight are scheduled in pools of
+Tasks schedule ``SPAN`` slots each, whatever the corpus's size.  All begin at once, each
+as if no block that is due in its span had passed before; those for which that is wrong
+begin again with what the span before them has left, until all agree.  Sources with less than 1/``LEAST_PART`` of the weight are scheduled in pools of
 sources with like weights, in order of their own deadlines.  The pools keep to one
 block; a source in a pool comes close to that.
 """
@@ -23,7 +24,8 @@ from muster.llm.columns import restored, set_aside
 from muster.operators.ranking import with_position
 
 BLOCK_CHARS = 65_536
-SCHEDULED_BLOCKS = 1 << 16
+#: Slots scheduled by one task.
+SPAN = 1 << 16
 #: Sources of at least this part of the whole weight are scheduled by themselves.
 LEAST_PART = 256
 #: Weights are whole numbers that add up to about this.
@@ -32,7 +34,7 @@ WHOLE_WEIGHT = 1 << 31
 UNWEIGHTED_PART = 1024
 #: Text in each part that a source is dealt into by hash; one task orders a part.
 PART_CHARS = 4 << 20
-#: Slots worked out by one step of the schedule's outer loop.
+#: Slots worked out by one step of a span's outer loop.
 FRAME = 256
 
 
@@ -85,16 +87,11 @@ def block_times(names: DataFrame) -> DataFrame:
     return turns.select("name", "turn", slot(F.col("turn"), False).alias("release"), slot(F.col("turn") + 1, True).alias("deadline"))
 
 
-def earliest_deadline_first(times: DataFrame) -> DataFrame:
-    """(name, turn, slot): in each slot, the block with the earliest deadline of all that are released."""
-    windows = times.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("turn", "release", "deadline"))).alias("windows"))
-    listed = windows.agg(
-        F.array_sort(F.collect_list(F.struct(
-            "name", F.col("windows.release").alias("release"), F.col("windows.deadline").alias("deadline")
-        ))).alias("names"),
-        F.coalesce(F.sum(F.size("windows")), F.lit(0)).cast("int").alias("slots"),
-    ).where("slots > 0")
+def _schedule_spans(spans: DataFrame) -> DataFrame:
+    """``spans`` with ``order`` (the number of each slot's name) and ``ahead`` (names whose first block of the next span has passed).
 
+    ``early`` lists the names whose first block has passed before the span.
+    """
     def step(state: Column, slot: Column) -> Column:
         waiting = F.zip_with("names", state["turns"], lambda name, turn: F.when(
             F.get(name["release"], turn) <= slot, F.get(name["deadline"], turn)
@@ -106,19 +103,57 @@ def earliest_deadline_first(times: DataFrame) -> DataFrame:
         )
 
     def frame(state: Column, first: Column) -> Column:
-        slots = F.sequence(first, F.least(first + FRAME, F.col("slots")) - 1)
+        slots = F.sequence(first, F.least(first + FRAME, F.col("end")) - 1)
         start = F.struct(state["turns"].alias("turns"), F.array().cast("array<int>").alias("order"))
         done = F.aggregate(slots, start, step)
         return F.struct(done["turns"].alias("turns"), F.concat(state["frames"], F.array(done["order"])).alias("frames"))
 
     start = F.struct(
-        F.transform("names", lambda name: F.lit(0)).alias("turns"), F.array().cast("array<array<int>>").alias("frames")
+        F.transform("names", lambda name: F.array_contains("early", name["name"]).cast("int")).alias("turns"),
+        F.array().cast("array<array<int>>").alias("frames"),
+    )
+    done = pinned(spans.withColumn("done", F.aggregate(F.sequence("begin", F.col("end") - 1, F.lit(FRAME)), start, frame)))
+    last = F.zip_with("names", "done.turns", lambda name, turn: F.when(
+        (turn > 0) & (F.get(name["deadline"], turn - 1) > F.col("end")), name["name"]
+    ))
+    return done.select(*spans.columns, F.flatten("done.frames").alias("order"), F.array_compact(last).alias("ahead"))
+
+
+def earliest_deadline_first(times: DataFrame) -> DataFrame:
+    """(name, turn, slot): in each slot, the block with the earliest deadline of all that are released."""
+    count = times.count() // SPAN + 1
+    touched = F.sequence(F.floor(F.col("release") / SPAN), F.floor((F.col("deadline") - 1) / SPAN))
+    windows = times.select("*", F.explode(touched).alias("span")).groupBy("span", "name").agg(
+        F.array_sort(F.collect_list(F.struct("turn", "release", "deadline"))).alias("windows")
+    )
+    begin = (F.col("span") * SPAN).cast("int")
+    spans = windows.repartition(count, "span").groupBy("span").agg(
+        F.array_sort(F.collect_list(F.struct(
+            "name", F.col("windows.turn")[0].alias("first"),
+            F.col("windows.release").alias("release"), F.col("windows.deadline").alias("deadline"),
+        ))).alias("names"),
+        F.max(F.array_max("windows.deadline")).alias("last"),
+    ).select(
+        "span", "names", begin.alias("begin"), F.least(begin + SPAN, "last").alias("end"),
+        F.array().cast("array<string>").alias("early"),
+    )
+    done = _schedule_spans(spans)
+    while count > 1:
+        left = done.select((F.col("span") + 1).alias("span"), F.col("ahead").alias("left"))
+        wrong = pinned(done.join(left, "span").where("early <> left").select("span", "names", "begin", "end", F.col("left").alias("early")))
+        if wrong.isEmpty():
+            break
+        again = _schedule_spans(wrong.repartition(count, "span"))
+        done = pinned(done.join(wrong.select("span"), "span", "left_anti").unionByName(again))
+
+    order = done.select("span", "begin", "names", "early", F.posexplode("order").alias("at", "chosen"))
+    chosen = F.element_at("names", F.col("chosen"))
+    order = order.select(
+        "span", chosen["name"].alias("name"), (F.col("begin") + F.col("at")).alias("slot"),
+        (chosen["first"] + F.array_contains("early", chosen["name"]).cast("int")).alias("first"),
     )
-    frames = F.aggregate(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(FRAME)), start, frame)["frames"]
-    order = listed.select("names.name", F.posexplode(F.flatten(frames)).alias("slot", "chosen"))
-    order = order.select(F.element_at("name", F.col("chosen")).alias("name"), "slot")
-    turn = F.row_number().over(Window.partitionBy("name").orderBy("slot")) - 1
-    return order.select("name", turn.cast("bigint").alias("turn"), "slot")
+    turn = F.row_number().over(Window.partitionBy("span", "name").orderBy("slot")) - 1
+    return order.select("name", (F.col("first") + turn).cast("bigint").alias("turn"), "slot")
 
 
 def _block_slots(parts: DataFrame, weighted: DataFrame, block_chars: int) -> DataFrame:
@@ -146,8 +181,7 @@ def _block_slots(parts: DataFrame, weighted: DataFrame, block_chars: int) -> Dat
         "source", "block", "name", F.floor((F.col("position") - 1) * F.col("blocks") / F.col("count")).alias("turn")
     )
     alone = schedule.where("name LIKE 'source %'").select(F.expr("substr(name, 8)").alias("source"), F.col("turn").alias("block"), "slot")
-    # One row for each of at most 32 pools and its turns, which the schedule bounds.
-    due = pooled.join(F.broadcast(schedule), ["name", "turn"]).select("source", "block", "slot").union(alone)
+    due = pooled.join(schedule, ["name", "turn"]).select("source", "block", "slot").union(alone)
     places = parts.select("source", "part", "before", F.explode(reached).alias("block"))
     return places.join(due, ["source", "block"]).groupBy("source", "part", "before").agg(
         F.array_sort(F.collect_list(F.struct("block", "slot"))).alias("found")
@@ -169,8 +203,7 @@ def mix_sources(
     come in proportion to their text.  ``weights`` has the columns ``source`` and
     ``weight``, or is a dictionary.  Every document comes once.  Sources without a
     weight together weigh 1/1024 of the others.  Blocks have ``block_chars``
-    characters, or more in a corpus of over ``SCHEDULED_BLOCKS`` blocks.  A document
-    longer than a block takes several blocks' time.  Null and empty source names are
+    characters.  A document longer than a block takes several blocks' time.  Null and empty source names are
     one source; null and empty texts weigh as one character.  Within a source,
     documents come in an order fixed by their ids; equal ids stay together, and rows
     without an id are ordered by their texts.  Other columns stay as they are; ones
@@ -186,7 +219,6 @@ def mix_sources(
         size.alias("size"),
     )
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    block_chars = max(block_chars, -(-total // SCHEDULED_BLOCKS))
     rows = rows.withColumn("part", F.pmod("order", F.lit(total // PART_CHARS + 1)))
 
     if isinstance(weights, dict):

@@ -60,6 +60,23 @@ def test_schedule_is_within_one_block_of_exact_weights(spark, names):
     assert [r.name for r in order] == want
 
 
+@pytest.mark.parametrize("names", NAMES)
+def test_schedule_is_the_same_in_many_spans(spark, monkeypatch, names):
+    rows = [(n, w, blocks) for n, (w, blocks) in names.items()]
+    times = mixing.block_times(spark.createDataFrame(rows, "name string, weight bigint, blocks bigint")).persist()
+    want = sorted(mixing.earliest_deadline_first(times).collect())
+    monkeypatch.setattr(mixing, "SPAN", len(want) // 6 + 1)
+    assert sorted(mixing.earliest_deadline_first(times).collect()) == want
+
+
+def test_blocks_do_not_depend_on_the_size(spark):
+    rows = [(i, "x" * 100, "en", "big" if i % 4 else "small", 100) for i in range(700)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = sorted(mix_sources(docs, block_chars=1).collect())
+    for source, count in (("big", 525), ("small", 175)):
+        assert sorted(r.mix_block for r in mixed if r.source == source) == list(range(0, count * 100, 100))
+
+
 def test_sources_follow_their_weights(spark):
     rows = [(i, "x" * 100, "en", "big" if i % 4 else "small", 100) for i in range(8000)]
     mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), {"big": 1.0, "small": 1.0}, block_chars=1000).collect()
