@@ -32,7 +32,7 @@ LEAST_PART = 256
 WHOLE_WEIGHT = 1 << 31
 #: Weight of all sources together that have none, as a part of the others.
 UNWEIGHTED_PART = 1024
-#: Text in each part that a source is dealt into by hash; one task orders a part.
+#: Text in each part that a source is dealt into by ranges of hashes; one task orders a part.
 PART_CHARS = 4 << 20
 #: Slots worked out by one step of a span's outer loop.
 FRAME = 256
@@ -219,7 +219,9 @@ def mix_sources(
         size.alias("size"),
     )
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    rows = rows.withColumn("part", F.pmod("order", F.lit(total // PART_CHARS + 1)))
+    # Parts are ranges of the order, so that their number doesn't change it.
+    upper = F.shiftright("order", 32) + (1 << 31)
+    rows = rows.withColumn("part", F.shiftright(upper * F.lit(total // PART_CHARS + 1), 32))
 
     if isinstance(weights, dict):
         weights = docs.sparkSession.createDataFrame(list(weights.items()), "source string, weight double")

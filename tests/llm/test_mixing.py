@@ -69,12 +69,14 @@ def test_schedule_is_the_same_in_many_spans(spark, monkeypatch, names):
     assert sorted(mixing.earliest_deadline_first(times).collect()) == want
 
 
-def test_blocks_do_not_depend_on_the_size(spark):
+def test_blocks_and_order_do_not_depend_on_the_size(spark, monkeypatch):
     rows = [(i, "x" * 100, "en", "big" if i % 4 else "small", 100) for i in range(700)]
     docs = spark.createDataFrame(rows, SCHEMA)
     mixed = sorted(mix_sources(docs, block_chars=1).collect())
     for source, count in (("big", 525), ("small", 175)):
         assert sorted(r.mix_block for r in mixed if r.source == source) == list(range(0, count * 100, 100))
+    monkeypatch.setattr(mixing, "PART_CHARS", 5000)
+    assert sorted(mix_sources(docs, block_chars=1).collect()) == mixed
 
 
 def test_sources_follow_their_weights(spark):
