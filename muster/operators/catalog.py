@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muster.checkpoints import pinned
 from muster.functions import jsonbody as J
 from muster.functions.text import is_blank
 from muster.operators.cleaning import schedule_values
@@ -23,6 +24,8 @@ def dense_ids(accepted: DataFrame, base: int, name: str) -> DataFrame:
 # ---- events -----------------------------------------------------------------
 
 EVENT_PATCH_TEXT = ["title", "audience"]
+#: Tasks that share the notifications of one event.
+EVENT_SHARES = 8
 
 
 def patch_events(requests: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,22 +102,29 @@ def delete_events(requests, events, user_events, notifications) -> tuple[DataFra
     r = distinct_requests(requests, ("delete_event",)).select("seq", "target_id")
     targets = r.select(F.col("target_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     refs = referenced_ids(targets, {"user_events": user_events}, [("user_events", "event_id")])
-    out = serial_deletes(r, events, refs)
+    out = pinned(serial_deletes(r, events, refs))
     gone = out.where(F.col("outcome") == "DELETED").select(F.col("target_id").alias("event_id"))
-    counts = notifications.join(gone, "event_id", "left_semi").groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    out = out.join(counts.withColumnRenamed("event_id", "target_id"), "target_id", "left")
-    outcomes = out.select(
+    counts = notifications.groupBy(F.col("event_id").alias("target_id")).agg(F.count(F.lit(1)).alias("_n"))
+    outcomes = out.join(counts, "target_id", "left").select(
         "seq", F.col("target_id").alias("event_id"), "outcome",
         F.when(F.col("outcome") == "DELETED", F.coalesce("_n", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("detached"),
     )
     kept = events.join(gone.withColumnRenamed("event_id", "id"), "id", "left_anti")
-    gone_flag = gone.withColumn("_gone", F.lit(True))
-    detached = notifications.join(gone_flag, "event_id", "left").select(
+    return outcomes, kept, detach(notifications, gone)
+
+
+def detach(notifications: DataFrame, gone: DataFrame) -> DataFrame:
+    """The outbox without references to the events in ``gone`` (event_id).
+
+    Many notifications name no event, and some events have very many: the former are
+    spread by their own id, those of one event over ``EVENT_SHARES`` tasks.
+    """
+    share = F.when(F.col("event_id").isNull(), F.col("id")).otherwise(F.pmod("id", F.lit(EVENT_SHARES)))
+    shares = F.array(*[F.lit(k).cast("bigint") for k in range(EVENT_SHARES)])
+    flags = gone.select("event_id", F.explode(shares).alias("_share"), F.lit(True).alias("_gone"))
+    return notifications.withColumn("_share", share).join(flags, ["event_id", "_share"], "left").select(
         *[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c == "event_id" else F.col(c) for c in notifications.columns]
     )
-    return outcomes, kept, detached
 
 
 # ---- badges -----------------------------------------------------------------
