@@ -30,7 +30,7 @@ from muster.llm.arrow import utf8_texts
 #: Text that is indexed at once; longer texts are cut between two pieces.
 SHARD_BYTES = 4 << 20
 #: Text whose phrases are added up by one task.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 BREAK = b"\xff"  # never part of UTF-8
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes.maketrans(
@@ -48,13 +48,16 @@ def phrase_intervals(text: np.ndarray, max_words: int) -> Iterator[tuple[int, np
     if bits * max_words < 64:
         key = following[0].astype(np.int64)
         for words in following[1:]:
-            key = (key << bits) | words
-        order = np.argsort(key, kind="stable")
+            key <<= bits
+            key |= words
+        order = np.argsort(key, kind="stable").astype(np.int32)
+        del key
     else:
-        order = np.lexsort(following[::-1])
+        order = np.lexsort(following[::-1]).astype(np.int32)
     rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
+    rank[order] = np.arange(len(order), dtype=np.int32)
     before = np.roll(rank, 1)[order]  # the row of the position before each row's own
+    del rank
 
     def starts(values: np.ndarray) -> np.ndarray:
         return np.concatenate([[True], values[1:] != values[:-1]])
@@ -94,7 +97,7 @@ def _count_shard(text: bytes, max_words: int, parts: int) -> Iterator[tuple[int,
     if b"" in vocabulary:
         ids = ids[ids != vocabulary.index(b"")]
     ids = number[ids]
-    yield 0, b"\n", np.array([np.count_nonzero(ids)], np.int64).tobytes()
+    yield 0, b"\n", np.array([np.count_nonzero(ids)], np.int32).tobytes()
 
     hashes = np.array([0, *map(xxhash.xxh64_intdigest, vocabulary)], np.uint64)
     spelled = pa.array([b"", *vocabulary], pa.large_binary())
@@ -106,7 +109,7 @@ def _count_shard(text: bytes, max_words: int, parts: int) -> Iterator[tuple[int,
             mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[ids[at + k]]
         part = ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(parts)).astype(np.int64)
         by_part = np.argsort(part, kind="stable")
-        part, at, counts = part[by_part], at[by_part], counts[by_part].astype(np.int64)
+        part, at, counts = part[by_part], at[by_part], counts[by_part].astype(np.int32)
         columns = [spelled.take(pa.array(ids[at + k])) for k in range(length)]
         ended = pc.binary_join_element_wise(*columns, pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary()))
         offsets, joined = np.frombuffer(ended.buffers()[1], np.int64)[: len(at) + 1], ended.buffers()[2]
@@ -118,14 +121,22 @@ def _count_shard(text: bytes, max_words: int, parts: int) -> Iterator[tuple[int,
             yield int(part[low]), block.tobytes(), counts[low:high].tobytes()
 
 
+def _content(column: pa.ChunkedArray) -> np.ndarray:
+    """The bytes of all values of a binary column one after another, where they lie if they are in one chunk."""
+    column = column.cast(pa.large_binary())
+    values = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    bounds = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
+
+
 def _add_up(blocks: pa.Table, least: int) -> pa.Table:
     """(phrase, count) of the phrases that occur at least ``least`` times in all blocks together."""
-    joined = b"".join(blocks["phrases"].to_pylist())
-    ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord("\n"))
+    joined = _content(blocks["phrases"])
+    ends = np.flatnonzero(joined == ord("\n"))
     # Offsets include each newline, which is cut off from the few phrases that remain.
-    offsets = np.concatenate([[0], ends + 1]).astype(np.int64)
+    offsets = np.concatenate([[0], ends + 1])
     phrases = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
-    counts = pa.array(np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.int64))
+    counts = pa.array(_content(blocks["counts"]).view(np.int32))
     total = pa.table({"phrase": phrases, "n": counts}).group_by("phrase").aggregate([("n", "sum")])
     total = total.filter(pc.greater_equal(total["n_sum"], least))
     text = pc.utf8_rtrim(total["phrase"].cast(pa.large_string()), characters="\n").cast(pa.string())

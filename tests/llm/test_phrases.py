@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from muster.llm import phrases
@@ -69,3 +71,16 @@ def test_many_words_need_no_packed_keys():
 
 def test_empty_table(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_adding_up_copies_no_phrases():
+    rng = random.Random(3)
+    block = b"".join(b"%0400x\n" % rng.getrandbits(1600) for _ in range(5000))
+    ones = np.ones(5000, np.int32).tobytes()
+    blocks = pa.table({"phrases": pa.array([block, block], pa.binary()), "counts": pa.array([ones, ones], pa.binary())})
+    tracemalloc.start()
+    found = phrases._add_up(blocks, least=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["a"].to_pylist() == [2] * 5000
+    assert peak < 3 * len(block)
