@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from muster.operators import catalog
+from muster.plans import writes
+from muster.sources.schemas import SCHEMAS
 from tests.helpers import T0, event, requests, table
 
 
@@ -38,3 +40,22 @@ def test_deleted_events_leave_the_outbox_spread(spark, plain_joins):
     assert [r.id for r in left.collect()] == [2]
     assert {r.id: r.event_id for r in after.collect()} == {i: None if e == 1 else e for i, e in enumerate(names)}
     assert largest_share(after) < 0.4
+
+
+def test_each_step_finds_its_requests_in_files_of_their_own(spark, tmp_path, monkeypatch):
+    for name in SCHEMAS:
+        table(spark, name, []).write.parquet(f"{tmp_path}/{name}.parquet")
+    log = requests(spark, [(i, ("register", "award", "get_user")[i % 3], 1, None, i, {}) for i in range(30)])
+    log.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/requests.parquet")
+    seen = []
+
+    def replayed(tables, *_):
+        seen.append(tables["requests"])
+        raise InterruptedError
+
+    monkeypatch.setattr(writes.replay, "apply_requests", replayed)
+    with pytest.raises(InterruptedError):
+        writes.apply_requests(spark, str(tmp_path))
+    assert sorted(map(tuple, seen[0].collect())) == sorted(map(tuple, log.collect()))
+    files = seen[0].groupBy(F.input_file_name()).agg(F.count_distinct("op").alias("ops"))
+    assert {r.ops for r in files.collect()} == {1}
